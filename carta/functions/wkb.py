@@ -20,13 +20,18 @@ from __future__ import annotations
 
 import math
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_RADIUS = 6378137.0
 
 RING_TYPE = T.StructType(

@@ -2,7 +2,8 @@
 
 Jobs write under a shared base folder that every executor can reach: the session
 setting ``carta.output.dir`` if present, else the cluster's checkpoint folder
-(``spark.checkpoint.dir`` / ``SparkContext.getCheckpointDir()``).  Each run takes
+(``spark.checkpoint.dir`` / ``SparkContext.getCheckpointDir()``), else a
+``carta-output`` folder in the SQL warehouse.  Each run takes
 a fresh sub-folder, so retries and concurrent runs never overwrite each other.
 """
 
@@ -23,9 +24,7 @@ def base_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            f"no shared output folder: set {OUTPUT_SETTING} or the checkpoint directory (spark.checkpoint.dir)"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/carta-output"
     return base.rstrip("/")
 
 
@@ -66,5 +65,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
+    fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise RuntimeError(f"could not rename {src} to {dst}")
