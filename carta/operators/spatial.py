@@ -52,8 +52,8 @@ REF_FY = 0.5 + 2.34561e-4
 # interior test point of a polygon edge.
 COVER_MARGIN = 2e-7
 SAMPLE_OFFSET = 1e-7
-# Broadcast the boundary index only below this many edges (about 40 bytes each).
-BROADCAST_MAX_EDGES = 4_000_000
+# Broadcast the boundary index only below this many rows (about 100 bytes each).
+BROADCAST_MAX_EDGES = 2_000_000
 
 EDGE_SCHEMA = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
@@ -139,7 +139,9 @@ class BoundaryIndex:
     """Grid index of boundary parts; ``cells`` is keyed by (cx, cy)."""
 
     cell: float
-    cells: DataFrame  # bid, bpart, cx, cy, state, rx, ry, ref_in, edges
+    # One row per (cell, outline edge) of edge cells and one row per inside cell:
+    # bid, bpart, cx, cy, state, rx, ry, ref_in, ex1, ey1, ex2, ey2
+    cells: DataFrame
     reps: DataFrame  # bid, bpart, px, py, cx, cy: one vertex per part
     n_edges: int
 
@@ -152,8 +154,9 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
     """Index boundary geometries (lon/lat WKB) for the spatial joins."""
     g = float(cell)
     decoded = boundaries.select(F.col(key).alias("bid"), decode_lonlat(F.col(geom)).alias("g"))
-    rings = polygon_rings(decoded, ["bid"])
-    edges = ring_edges(rings, ["bid", "part"]).withColumnRenamed("part", "bpart")
+    # Boundary tables are small and fixed in size: decode once and reuse.
+    rings = polygon_rings(decoded, ["bid"]).cache()
+    edges = ring_edges(rings, ["bid", "part"]).withColumnRenamed("part", "bpart").cache()
 
     edge_cells = (
         explode_cells(edges, g, 1e-9)
@@ -234,6 +237,12 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
         F.lit(True).alias("ref_in"),
         F.lit(None).cast(EDGE_SCHEMA).alias("edges"),
     )
+    edge_rows = edge_rows.select(
+        "bid", "bpart", "cx", "cy", "state", "rx", "ry", "ref_in", F.inline("edges")
+    ).withColumnsRenamed({"x1": "ex1", "y1": "ey1", "x2": "ex2", "y2": "ey2"})
+    inside_rows = inside_rows.drop("edges").select(
+        "*", *[F.lit(None).cast("double").alias(c) for c in ("ex1", "ey1", "ex2", "ey2")]
+    )
     cells = edge_rows.unionByName(inside_rows).cache()
 
     reps = (
@@ -248,7 +257,7 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
         .withColumn("cy", _floor_cell(F.col("py"), g))
         .cache()
     )
-    n_edges = cells.agg(F.coalesce(F.sum(F.size(F.coalesce("edges", F.array()))), F.lit(0))).first()[0]
+    n_edges = cells.count()
     return BoundaryIndex(cell=g, cells=cells, reps=reps, n_edges=int(n_edges))
 
 
@@ -264,43 +273,48 @@ def decode_features(features: DataFrame, way: str = "way", mercator: bool = True
 
 
 def feature_segments(decoded: DataFrame) -> DataFrame:
-    """Decoded features as segments: gk1, gk2, dim, x1, y1, x2, y2, last, left_in.
+    """Decoded features as segments: gk1, gk2, rid, k, dim, x1, y1, x2, y2, last, left_in.
 
+    One generator over the decoded rings (so the geometry is decoded once).
+    ``rid`` tells feature rows apart (repeated rows share a geometry key) and
+    ``k`` numbers the segments of a row.
     Points become zero-length segments.  ``last`` marks the final segment of an
     open line (whose end vertex is tested too); ``left_in`` says on which side of
     a polygon ring edge the polygon's interior lies.
     """
-    rings = decoded.select("gk1", "gk2", F.inline("g.rings"))
-    rings = rings.withColumn(
-        "area", F.when(F.col("dim") == 2, ring_signed_area(F.col("xs"), F.col("ys"))).otherwise(F.lit(0.0))
-    )
-    pts = rings.where((F.col("dim") == 0) | ((F.col("dim") == 1) & (F.size("xs") == 1))).select(
-        "gk1", "gk2", F.lit(0).alias("dim"),
-        F.get(F.col("xs"), 0).alias("x1"), F.get(F.col("ys"), 0).alias("y1"),
-        F.get(F.col("xs"), 0).alias("x2"), F.get(F.col("ys"), 0).alias("y2"),
-        F.lit(False).alias("last"), F.lit(True).alias("left_in"),
-    )
-    multi = rings.where((F.col("dim") >= 1) & (F.size("xs") >= 2))
-    segs = multi.select(
-        "gk1", "gk2", "dim", "area", F.col("ring"), F.size("xs").alias("n"),
-        F.inline(
-            F.transform(
-                F.sequence(F.lit(1), F.size("xs") - 1),
-                lambda i: F.struct(
-                    F.get(F.col("xs"), i - 1).alias("x1"),
-                    F.get(F.col("ys"), i - 1).alias("y1"),
-                    F.get(F.col("xs"), i).alias("x2"),
-                    F.get(F.col("ys"), i).alias("y2"),
-                    i.alias("i"),
-                ),
+
+    def with_area(r):
+        area = F.when(r["dim"] == 2, ring_signed_area(r["xs"], r["ys"])).otherwise(F.lit(0.0))
+        return F.struct(r["dim"].alias("dim"), r["ring"].alias("ring"), r["xs"].alias("xs"), r["ys"].alias("ys"),
+                        area.alias("area"))
+
+    def ring_segments(r):
+        xs, ys, n = r["xs"], r["ys"], F.size(r["xs"])
+        left_in = (r["area"] > 0) != (r["ring"] > 0)
+        single = F.array(
+            F.struct(
+                F.lit(0).alias("dim"), F.get(xs, 0).alias("x1"), F.get(ys, 0).alias("y1"),
+                F.get(xs, 0).alias("x2"), F.get(ys, 0).alias("y2"),
+                F.lit(False).alias("last"), F.lit(True).alias("left_in"),
             )
-        ),
-    ).select(
-        "gk1", "gk2", "dim", "x1", "y1", "x2", "y2",
-        ((F.col("dim") == 1) & (F.col("i") == F.col("n") - 1)).alias("last"),
-        ((F.col("area") > 0) != (F.col("ring") > 0)).alias("left_in"),
+        )
+        many = F.transform(
+            F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+            lambda i: F.struct(
+                r["dim"].alias("dim"), F.get(xs, i - 1).alias("x1"), F.get(ys, i - 1).alias("y1"),
+                F.get(xs, i).alias("x2"), F.get(ys, i).alias("y2"),
+                ((r["dim"] == 1) & (i == n - 1)).alias("last"), left_in.alias("left_in"),
+            ),
+        )
+        return F.when(n == 0, F.array()).when((n == 1) | (r["dim"] == 0), single).otherwise(many)
+
+    rings = decoded.select(
+        "gk1", "gk2", F.monotonically_increasing_id().alias("rid"), F.transform(F.col("g.rings"), with_area).alias("_r")
     )
-    return pts.unionByName(segs)
+    segs = rings.select(
+        "gk1", "gk2", "rid", F.posexplode(F.flatten(F.transform(F.col("_r"), ring_segments))).alias("k", "s")
+    )
+    return segs.select("gk1", "gk2", "rid", "k", "s.*")
 
 
 def with_bbox(decoded: DataFrame) -> DataFrame:
@@ -314,71 +328,104 @@ def with_bbox(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _pip_sql(px: str, py: str) -> tuple[str, str]:
-    """(inside, on-outline) SQL for point (px, py) against the joined index row."""
-    parity = (
-        "(aggregate(edges, 0, (acc, e) -> acc + IF("
-        + P.crosses_for_parity("rx", "ry", px, py, "e.x1", "e.y1", "e.x2", "e.y2")
-        + ", 1, 0)) % 2 = 1)"
-    )
-    inside = f"(CASE WHEN state = 'in' THEN true ELSE (ref_in != {parity}) END)"
-    on = (
-        "(state = 'edge' AND exists(edges, e -> "
-        + P.point_seg_dist2(px, py, "e.x1", "e.y1", "e.x2", "e.y2")
-        + f" <= {P.EPS2!r}))"
+def _cell_is(px: str, py: str, g: float) -> str:
+    return f"(floor(({px}) / {g!r}) = cx AND floor(({py}) / {g!r}) = cy)"
+
+
+def _crossing(px: str, py: str) -> str:
+    """1 if the segment from the cell's reference point to p crosses this row's edge, else 0."""
+    return (
+        "(CASE WHEN state = 'edge' AND "
+        + P.crosses_for_parity("rx", "ry", px, py, "ex1", "ey1", "ex2", "ey2")
+        + " THEN 1 ELSE 0 END)"
     )
-    return inside, on
 
 
-def _cell_is(px: str, py: str, g: float) -> str:
-    return f"(floor(({px}) / {g!r}) = cx AND floor(({py}) / {g!r}) = cy)"
+def _near(px: str, py: str) -> str:
+    """p lies on this row's edge (within EPS)."""
+    return f"(state = 'edge' AND {P.point_seg_dist2(px, py, 'ex1', 'ey1', 'ex2', 'ey2')} <= {P.EPS2!r})"
+
+
+def _candidates(segments: DataFrame, index: BoundaryIndex, margin) -> DataFrame:
+    """(segment, cell, index row) candidates: the only shuffle-free step of a spatial join."""
+    return explode_cells(segments, index.cell, margin).join(index.for_join(), ["cx", "cy"])
+
+
+def _inside(here: str, crossings: str) -> F.Column:
+    """A tested point is inside a part: inside cell, or reference status flipped by odd crossings."""
+    return F.col(here) & (F.col("is_in") | (F.col("ref_in") != (F.col(crossings) % 2 == 1)))
 
 
 def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) -> DataFrame:
     """Per (gk1, gk2, bid): ``hit`` (geometries intersect) and ``strict`` (interiors meet).
 
-    For points and lines ``strict`` means "some vertex strictly inside or a
-    proper crossing"; the joins use it only for polygons.
+    Every test is a plain column expression over one (segment, cell, edge) row,
+    so it runs in generated code.  A first aggregation (partial on the map side)
+    gathers the rows of one segment in one cell of one boundary part, where the
+    crossing counts give each tested vertex its inside/outside status; a second
+    one reduces to (geometry, boundary).  For points and lines ``strict`` means
+    "a vertex strictly inside or a proper crossing"; joins use it for polygons.
     """
     g = index.cell
-    segments = feature_segments(decoded)
-    cand = explode_cells(segments, g, COVER_MARGIN).join(index.for_join(), ["cx", "cy"])
-    in_a, on_a = _pip_sql("x1", "y1")
-    in_b, on_b = _pip_sql("x2", "y2")
-    touch = (
-        "(state = 'edge' AND exists(edges, e -> "
-        + P.seg_seg_dist2("x1", "y1", "x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2")
-        + f" <= {P.EPS2!r}))"
-    )
-    proper = (
-        "(state = 'edge' AND exists(edges, e -> "
-        + P.proper_cross("x1", "y1", "x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2")
-        + " AND least("
-        + ", ".join(
-            [
-                P.point_seg_dist2("x1", "y1", "e.x1", "e.y1", "e.x2", "e.y2"),
-                P.point_seg_dist2("x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2"),
-                P.point_seg_dist2("e.x1", "e.y1", "x1", "y1", "x2", "y2"),
-                P.point_seg_dist2("e.x2", "e.y2", "x1", "y1", "x2", "y2"),
-            ]
-        )
-        + f") > {P.EPS2!r}))"
-    )
-    a_here = _cell_is("x1", "y1", g)
-    b_here = f"(last AND {_cell_is('x2', 'y2', g)})"
-    hit = f"(({a_here} AND ({in_a} OR {on_a})) OR ({b_here} AND ({in_b} OR {on_b})) OR {touch})"
-    strict = f"(({a_here} AND {in_a} AND NOT {on_a}) OR ({b_here} AND {in_b} AND NOT {on_b}) OR {proper}"
+    cand = _candidates(feature_segments(decoded), index, COVER_MARGIN)
+    e = ("ex1", "ey1", "ex2", "ey2")
+    touch = f"(state = 'edge' AND {P.seg_seg_dist2('x1', 'y1', 'x2', 'y2', *e)} <= {P.EPS2!r})"
+    ends = ", ".join(
+        [
+            P.point_seg_dist2("x1", "y1", *e),
+            P.point_seg_dist2("x2", "y2", *e),
+            P.point_seg_dist2("ex1", "ey1", "x1", "y1", "x2", "y2"),
+            P.point_seg_dist2("ex2", "ey2", "x1", "y1", "x2", "y2"),
+        ]
+    )
+    proper = f"(state = 'edge' AND {P.proper_cross('x1', 'y1', 'x2', 'y2', *e)} AND least({ends}) > {P.EPS2!r})"
+    cols = [
+        F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
+        F.expr(f"last AND {_cell_is('x2', 'y2', g)}").alias("b_here"),
+        F.expr(_crossing("x1", "y1")).alias("ca"),
+        F.expr(_crossing("x2", "y2")).alias("cb"),
+        F.expr(_near("x1", "y1")).alias("na"),
+        F.expr(_near("x2", "y2")).alias("nb"),
+        F.expr(touch).alias("touch"),
+        F.expr(proper).alias("proper"),
+    ]
     if polygons:
-        cand = cand.withColumn("_len", F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2))
+        length = F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2)
         side = F.when(F.col("left_in"), F.lit(SAMPLE_OFFSET)).otherwise(F.lit(-SAMPLE_OFFSET)) / F.when(
-            F.col("_len") > 0, F.col("_len")
+            length > 0, length
         ).otherwise(F.lit(1.0))
         cand = cand.withColumn("sx", (F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * side)
         cand = cand.withColumn("sy", (F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * side)
-        in_s, on_s = _pip_sql("sx", "sy")
-        strict += f" OR (dim = 2 AND {_cell_is('sx', 'sy', g)} AND {in_s} AND NOT {on_s})"
-    strict += ")"
-    flags = cand.select("gk1", "gk2", "bid", F.expr(hit).alias("hit"), F.expr(strict).alias("strict"))
+        cols += [
+            F.expr(f"dim = 2 AND {_cell_is('sx', 'sy', g)}").alias("s_here"),
+            F.expr(_crossing("sx", "sy")).alias("cs"),
+            F.expr(_near("sx", "sy")).alias("ns"),
+        ]
+    else:
+        cols += [F.lit(False).alias("s_here"), F.lit(0).alias("cs"), F.lit(False).alias("ns")]
+    rows = cand.select("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in", *cols)
+    per_cell = rows.groupBy("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy").agg(
+        F.max(F.col("state") == "in").alias("is_in"),
+        F.first("ref_in").alias("ref_in"),
+        F.first("a_here").alias("a_here"),
+        F.first("b_here").alias("b_here"),
+        F.first("s_here").alias("s_here"),
+        F.sum("ca").alias("ca"),
+        F.sum("cb").alias("cb"),
+        F.sum("cs").alias("cs"),
+        F.max("na").alias("na"),
+        F.max("nb").alias("nb"),
+        F.max("ns").alias("ns"),
+        F.max("touch").alias("touch"),
+        F.max("proper").alias("proper"),
+    )
+    in_a, in_b, in_s = _inside("a_here", "ca"), _inside("b_here", "cb"), _inside("s_here", "cs")
+    on_a, on_b, on_s = F.col("a_here") & F.col("na"), F.col("b_here") & F.col("nb"), F.col("s_here") & F.col("ns")
+    hit = in_a | on_a | in_b | on_b | F.col("touch")
+    strict = (in_a & ~on_a) | (in_b & ~on_b) | F.col("proper") | (in_s & ~on_s)
+    flags = per_cell.select(
+        "gk1", "gk2", "bid", F.coalesce(hit, F.lit(False)).alias("hit"), F.coalesce(strict, F.lit(False)).alias("strict")
+    )
     if polygons:
         flags = flags.unionByName(_boundary_inside_polygons(decoded, index))
     return flags.groupBy("gk1", "gk2", "bid").agg(F.max("hit").alias("hit"), F.max("strict").alias("strict")).where(
@@ -419,26 +466,37 @@ def _boundary_inside_polygons(decoded: DataFrame, index: BoundaryIndex) -> DataF
     )
 
 
+def _distance_rows(decoded: DataFrame, index: BoundaryIndex, margin, d_expr: str) -> DataFrame:
+    """Per (gk1, gk2, bid): the smallest ``d_expr`` over edges, 0 where a vertex lies in or on the boundary."""
+    g = index.cell
+    cand = _candidates(feature_segments(decoded), index, margin)
+    rows = cand.select(
+        "gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in",
+        F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
+        F.expr(_crossing("x1", "y1")).alias("ca"),
+        F.expr(f"CASE WHEN state = 'edge' THEN {d_expr} END").alias("d"),
+    )
+    per_cell = rows.groupBy("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy").agg(
+        F.max(F.col("state") == "in").alias("is_in"),
+        F.first("ref_in").alias("ref_in"),
+        F.first("a_here").alias("a_here"),
+        F.sum("ca").alias("ca"),
+        F.min("d").alias("d"),
+    )
+    zero = _inside("a_here", "ca")
+    return per_cell.select("gk1", "gk2", "bid", F.when(zero, F.lit(0.0)).otherwise(F.col("d")).alias("d"))
+
+
 def distance_features(decoded: DataFrame, index: BoundaryIndex, radius: float, polygons: bool) -> DataFrame:
     """Per (gk1, gk2, bid) within ``radius`` degrees: the planar distance (0 when they meet)."""
-    g = index.cell
-    segments = feature_segments(decoded)
-    cand = explode_cells(segments, g, float(radius) + COVER_MARGIN).join(index.for_join(), ["cx", "cy"])
-    in_a, on_a = _pip_sql("x1", "y1")
-    a_here = _cell_is("x1", "y1", g)
-    d2 = (
-        "(CASE WHEN state = 'edge' THEN aggregate(edges, CAST('Infinity' AS DOUBLE), (acc, e) -> least(acc, "
-        + P.seg_seg_dist2("x1", "y1", "x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2")
-        + ")) ELSE CAST('Infinity' AS DOUBLE) END)"
-    )
-    zero = f"({a_here} AND ({in_a} OR {on_a}))"
-    rows = cand.select("gk1", "gk2", "bid", F.expr(f"CASE WHEN {zero} THEN 0D ELSE {d2} END").alias("d2"))
+    d2 = P.seg_seg_dist2("x1", "y1", "x2", "y2", "ex1", "ey1", "ex2", "ey2")
+    rows = _distance_rows(decoded, index, float(radius) + COVER_MARGIN, f"sqrt({d2})")
     if polygons:
         inside = _boundary_inside_polygons(decoded, index).where("hit").select(
-            "gk1", "gk2", "bid", F.lit(0.0).alias("d2")
+            "gk1", "gk2", "bid", F.lit(0.0).alias("d")
         )
         rows = rows.unionByName(inside)
-    out = rows.groupBy("gk1", "gk2", "bid").agg(F.sqrt(F.min("d2")).alias("distance"))
+    out = rows.groupBy("gk1", "gk2", "bid").agg(F.min("d").alias("distance"))
     return out.where(F.col("distance") <= F.lit(float(radius)))
 
 
@@ -474,36 +532,22 @@ def _arc_dist_sql(plon: str, plat: str, alon: str, alat: str, blon: str, blat: s
 
 def distance_features_metres(decoded: DataFrame, index: BoundaryIndex, radius_m: float, earth_radius: float) -> DataFrame:
     """Per (gk1, gk2, bid) within ``radius_m`` metres on the sphere: the distance in metres."""
-    g = index.cell
-    segments = feature_segments(decoded)
     ang = float(radius_m) / float(earth_radius)
     dlat = math.degrees(ang)
     # Longitude degrees per radius grow with latitude; use the segment's worst case.
     maxlat = F.least(F.greatest(F.abs("y1"), F.abs("y2")) + F.lit(dlat), F.lit(89.9))
     margin = F.lit(dlat) / F.cos(F.radians(maxlat)) + F.lit(COVER_MARGIN)
-    cand = explode_cells(segments, g, margin).join(index.for_join(), ["cx", "cy"])
-    in_a, on_a = _pip_sql("x1", "y1")
-    a_here = _cell_is("x1", "y1", g)
-    cross = (
-        "(state = 'edge' AND exists(edges, e -> "
-        + P.seg_seg_dist2("x1", "y1", "x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2")
-        + f" <= {P.EPS2!r}))"
-    )
+    e = ("ex1", "ey1", "ex2", "ey2")
+    touching = f"{P.seg_seg_dist2('x1', 'y1', 'x2', 'y2', *e)} <= {P.EPS2!r}"
     pair = (
         "least("
-        + _arc_dist_sql("x1", "y1", "e.x1", "e.y1", "e.x2", "e.y2") + ", "
-        + _arc_dist_sql("x2", "y2", "e.x1", "e.y1", "e.x2", "e.y2") + ", "
-        + _arc_dist_sql("e.x1", "e.y1", "x1", "y1", "x2", "y2") + ", "
-        + _arc_dist_sql("e.x2", "e.y2", "x1", "y1", "x2", "y2") + ")"
-    )
-    dmin = (
-        "(CASE WHEN state = 'edge' THEN aggregate(edges, CAST('Infinity' AS DOUBLE), (acc, e) -> least(acc, "
-        + pair
-        + ")) ELSE CAST('Infinity' AS DOUBLE) END)"
-    )
-    zero = f"(({a_here} AND ({in_a} OR {on_a})) OR {cross})"
-    rows = cand.select("gk1", "gk2", "bid", F.expr(f"CASE WHEN {zero} THEN 0D ELSE {dmin} END").alias("a"))
-    out = rows.groupBy("gk1", "gk2", "bid").agg((F.min("a") * F.lit(float(earth_radius))).alias("distance"))
+        + _arc_dist_sql("x1", "y1", *e) + ", "
+        + _arc_dist_sql("x2", "y2", *e) + ", "
+        + _arc_dist_sql("ex1", "ey1", "x1", "y1", "x2", "y2") + ", "
+        + _arc_dist_sql("ex2", "ey2", "x1", "y1", "x2", "y2") + ")"
+    )
+    rows = _distance_rows(decoded, index, margin, f"(CASE WHEN {touching} THEN 0D ELSE {pair} END) * {float(earth_radius)!r}")
+    out = rows.groupBy("gk1", "gk2", "bid").agg(F.min("d").alias("distance"))
     return out.where(F.col("distance") <= F.lit(float(radius_m)))
 
 
