@@ -84,3 +84,37 @@ def write_tag_catalogue(spark: SparkSession, root: str, threshold: int = 10) ->
     _, manifest = _write_catalogues(spark, root, threshold)
     return manifest.select("layer", "file", "n_rows", "n_columns")
 
+
+
+# DuckDB statements of what these jobs return, over views named after the tables.
+_NOT_PROFILED = (
+    "osm_id, z_order, way, dataset, addr_housename, addr_housenumber, addr_interpolation, "
+    "layer, name, population, ref, width"
+)
+_CELLS_CTE = f"""cells AS (
+  SELECT 'point' AS layer, dataset, osm_id, tag, value FROM (
+    UNPIVOT (SELECT * EXCLUDE (way, z_order) FROM map_points)
+    ON COLUMNS(* EXCLUDE ({_NOT_PROFILED.replace('z_order, way, ', '')})) INTO NAME tag VALUE value)
+  UNION ALL
+  SELECT 'line', dataset, osm_id, tag, value FROM (
+    UNPIVOT (SELECT * EXCLUDE (way, z_order, way_area) FROM map_lines)
+    ON COLUMNS(* EXCLUDE ({_NOT_PROFILED.replace('z_order, way, ', '')})) INTO NAME tag VALUE value)
+  UNION ALL
+  SELECT 'polygon', dataset, osm_id, tag, value FROM (
+    UNPIVOT (SELECT * EXCLUDE (way, z_order, way_area) FROM map_polygons)
+    ON COLUMNS(* EXCLUDE ({_NOT_PROFILED.replace('z_order, way, ', '')})) INTO NAME tag VALUE value))"""
+
+UNPIVOT_TAGS_SQL = f"WITH {_CELLS_CTE} SELECT layer, dataset, osm_id, tag, value FROM cells"
+DISTINCT_TAG_VALUES_SQL = f"WITH {_CELLS_CTE} SELECT DISTINCT layer, tag, value, tag || '=' || value AS pair FROM cells"
+TAG_VALUE_COUNTS_SQL = f"""WITH {_CELLS_CTE}
+SELECT dataset, layer, tag, value, count(osm_id) AS n FROM cells GROUP BY ALL HAVING count(osm_id) >= 1"""
+TAG_CATALOGUE_SQL = f"""WITH {_CELLS_CTE},
+c AS (SELECT dataset, layer, tag, value, count(osm_id) AS n FROM cells GROUP BY ALL HAVING count(osm_id) >= 10)
+SELECT layer, tag, value, max(n) AS n FROM c GROUP BY ALL"""
+TAG_CATALOGUE_SUMMED_SQL = f"""WITH {_CELLS_CTE},
+c AS (SELECT dataset, layer, tag, value, count(osm_id) AS n FROM cells GROUP BY ALL HAVING count(osm_id) >= 1)
+SELECT layer, tag, value, sum(n) AS n FROM c GROUP BY ALL HAVING sum(n) >= 10"""
+TAG_SUMMARY_SQL = f"""WITH {_CELLS_CTE},
+c AS (SELECT dataset, layer, tag, value, count(osm_id) AS n FROM cells GROUP BY ALL HAVING count(osm_id) >= 10),
+cat AS (SELECT layer, tag, value FROM c GROUP BY ALL)
+SELECT layer, tag, count(*) AS n_values FROM cat GROUP BY ROLLUP (layer, tag)"""

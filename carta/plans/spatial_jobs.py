@@ -200,3 +200,34 @@ def write_extracts_job(spark: SparkSession, root: str, level: str = "country", o
     bounds = boundaries(spark, root)
     geos = B.extract_names(B.list_geographies(bounds, level), level).select("stem", "folder").distinct()
     return write_extracts(spark, rows, geos, out or run_dir(spark, f"extracts-{level}"))
+
+
+# DuckDB statements of what the boundary jobs return, over views named after the tables.
+SCAN_BOUNDARIES_SQL = """
+SELECT 'region' AS level, name, NULL::VARCHAR AS country, the_geom FROM region_bounds
+UNION ALL SELECT 'country', name, NULL, the_geom FROM country_bounds
+UNION ALL SELECT 'province', name_1, name_0, the_geom FROM province_bounds
+"""
+SELECT_BOUNDARY_SQL = (
+    "SELECT 'country' AS level, name, NULL::VARCHAR AS country, the_geom FROM country_bounds WHERE name ILIKE 'tessaly'"
+)
+SELECT_PROVINCE_SQL = (
+    "SELECT 'province' AS level, name_1 AS name, name_0 AS country, the_geom FROM province_bounds "
+    "WHERE name_1 ILIKE 'eastern' AND name_0 ILIKE 'norvania'"
+)
+LIST_GEOGRAPHIES_SQL = "SELECT DISTINCT name_1 AS name, name_0 AS country FROM province_bounds WHERE name_1 IS NOT NULL"
+
+
+def _slug_sql(col: str) -> str:
+    punct = "[!-/:-@\\[-`{-~]"
+    return (
+        f"translate(translate(regexp_replace(replace({col}, '&', 'and'), '{punct}', '', 'g'), ' ', '-'), "
+        "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    )
+
+
+EXTRACT_NAME_SQL = f"""
+SELECT name, country, {_slug_sql('country')} || '_' || {_slug_sql('name')} AS stem,
+       translate(country, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folder
+FROM (SELECT DISTINCT name_1 AS name, name_0 AS country FROM province_bounds WHERE name_1 IS NOT NULL)
+"""

@@ -86,14 +86,16 @@ def way_area(spark: SparkSession, root: str) -> DataFrame:
     rings = resolved.groupBy("dataset", "id", "n").agg(
         F.count(F.lit(1)).alias("k"), F.array_sort(F.collect_list(F.struct("pos", "x", "y"))).alias("v")
     ).where(F.col("k") == F.col("n"))
-    # Shoelace over consecutive vertices; the ring repeats its first vertex at the end.
+    # Shoelace over consecutive vertices (the ring repeats its first vertex at the
+    # end), taken relative to the first vertex so large Mercator values do not cancel.
+    v, x0, y0 = F.col("v"), F.col("v")[0]["x"], F.col("v")[0]["y"]
     area = F.abs(
         F.aggregate(
             F.sequence(F.lit(1), F.col("n") - 1),
             F.lit(0.0),
             lambda acc, i: acc
-            + F.col("v")[i - 1]["x"] * F.col("v")[i]["y"]
-            - F.col("v")[i]["x"] * F.col("v")[i - 1]["y"],
+            + (v[i - 1]["x"] - x0) * (v[i]["y"] - y0)
+            - (v[i]["x"] - x0) * (v[i - 1]["y"] - y0),
         )
     ) / 2.0
     return rings.select("dataset", "id", area.alias("way_area"))
@@ -156,3 +158,96 @@ def write_mirror_job(spark: SparkSession, root: str, out: str | None = None) ->
         "map_polygons": layers["polygon"],
     }
     return write_mirror(spark, tables, out or run_dir(spark, "mirror-copy"))
+
+
+# DuckDB statements of what these jobs return, over views named after the tables.
+_PENDING_CTE = """pend AS (
+  SELECT c.* FROM osm_changes c JOIN sync_state s ON c.dataset = s.dataset WHERE c.seq > s.last_seq)"""
+
+PENDING_CHANGES_SQL = f"WITH {_PENDING_CTE} SELECT * FROM pend"
+
+ADVANCE_CURSOR_SQL = f"""
+WITH {_PENDING_CTE},
+agg AS (SELECT dataset, max(seq) AS m, count(DISTINCT seq) AS n FROM pend GROUP BY dataset),
+t AS (SELECT s.dataset, coalesce(agg.m, s.last_seq) AS last_seq,
+             coalesce(agg.n, 0) + coalesce(s.applied_since_cleanup, 0) AS total
+      FROM sync_state s LEFT JOIN agg ON s.dataset = agg.dataset)
+SELECT dataset, last_seq, CAST(CASE WHEN total >= 5 THEN 0 ELSE total END AS INTEGER) AS applied_since_cleanup,
+       total >= 5 AS cleanup_due
+FROM t
+"""
+
+APPLY_CHANGES_SQL = f"""
+WITH {_PENDING_CTE},
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, type, id ORDER BY seq DESC, version DESC) AS rn
+                 FROM pend) WHERE rn = 1),
+base AS (
+  SELECT dataset, 'node' AS type, id, version, lon, lat, NULL::BIGINT[] AS nodes,
+         NULL::STRUCT(type VARCHAR, ref BIGINT, role VARCHAR)[] AS members, tags FROM osm_nodes
+  UNION ALL
+  SELECT dataset, 'way', id, version, NULL::DOUBLE, NULL::DOUBLE, nodes, NULL, tags FROM osm_ways
+  UNION ALL
+  SELECT dataset, 'relation', id, version, NULL::DOUBLE, NULL::DOUBLE, NULL, members, tags FROM osm_relations)
+SELECT b.* FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.dataset = b.dataset AND l.type = b.type AND l.id = b.id)
+UNION ALL
+SELECT dataset, type, id, version, CASE WHEN type = 'node' THEN lon END, CASE WHEN type = 'node' THEN lat END,
+       CASE WHEN type = 'way' THEN nodes END, CASE WHEN type = 'relation' THEN members END, tags
+FROM latest WHERE action <> 'delete'
+"""
+
+_KEPT_WAYS_CTE = """kept_ways AS (
+  SELECT w.dataset, w.id, w.version FROM osm_ways w
+  WHERE EXISTS (SELECT 1 FROM (SELECT dataset, unnest(nodes) AS nid FROM osm_ways x WHERE x.id = w.id AND x.dataset = w.dataset) r
+                JOIN osm_nodes n ON n.dataset = r.dataset AND n.id = r.nid))"""
+
+PRUNE_ORPHAN_WAYS_SQL = f"WITH {_KEPT_WAYS_CTE} SELECT dataset, id, version FROM kept_ways"
+
+PRUNE_ORPHAN_RELATIONS_SQL = f"""
+WITH {_KEPT_WAYS_CTE},
+m AS (SELECT dataset, id, unnest(members) AS mem FROM osm_relations),
+alive AS (SELECT DISTINCT m.dataset, m.id FROM m
+          WHERE EXISTS (SELECT 1 FROM osm_nodes n WHERE n.dataset = m.dataset AND n.id = m.mem.ref)
+             OR EXISTS (SELECT 1 FROM kept_ways k WHERE k.dataset = m.dataset AND k.id = m.mem.ref))
+SELECT r.dataset, r.id, r.version FROM osm_relations r JOIN alive a ON a.dataset = r.dataset AND a.id = r.id
+"""
+
+PRUNE_ORPHAN_RELATIONS_TYPED_SQL = f"""
+WITH {_KEPT_WAYS_CTE},
+m AS (SELECT dataset, id, unnest(members) AS mem FROM osm_relations),
+alive AS (SELECT DISTINCT m.dataset, m.id FROM m
+          WHERE (m.mem.type = 'node' AND EXISTS (SELECT 1 FROM osm_nodes n WHERE n.dataset = m.dataset AND n.id = m.mem.ref))
+             OR (m.mem.type = 'way' AND EXISTS (SELECT 1 FROM kept_ways k WHERE k.dataset = m.dataset AND k.id = m.mem.ref)))
+SELECT r.dataset, r.id, r.version FROM osm_relations r JOIN alive a ON a.dataset = r.dataset AND a.id = r.id
+"""
+
+INGEST_DATASETS_SQL = f"""
+WITH {_PENDING_CTE},
+src AS (SELECT dataset FROM osm_nodes UNION SELECT dataset FROM osm_ways UNION SELECT dataset FROM osm_relations),
+n AS (SELECT dataset, count(DISTINCT seq) AS k FROM pend GROUP BY dataset)
+SELECT src.dataset, CASE WHEN s.dataset IS NULL THEN 'import' ELSE 'update' END AS action,
+       CAST(CASE WHEN s.dataset IS NULL THEN 0 ELSE coalesce(n.k, 0) END AS INTEGER) AS pending_files
+FROM src LEFT JOIN sync_state s ON s.dataset = src.dataset LEFT JOIN n ON n.dataset = src.dataset
+"""
+
+DATASET_NAME_SQL = "SELECT DISTINCT dataset, translate(dataset, '/-', '__') AS prefix FROM osm_nodes"
+
+WAY_AREA_SQL = """
+WITH v AS (
+  SELECT w.dataset, w.id, len(w.nodes) AS n, g.pos, g.nid
+  FROM osm_ways w, LATERAL (SELECT unnest(range(1, len(w.nodes) + 1)) AS pos, unnest(w.nodes) AS nid) g
+  WHERE len(w.nodes) >= 4 AND w.nodes[1] = w.nodes[len(w.nodes)]),
+p AS (
+  SELECT v.dataset, v.id, v.n, v.pos, 6378137.0 * radians(nd.lon) AS x,
+         6378137.0 * ln(tan(pi() / 4 + radians(nd.lat) / 2)) AS y
+  FROM v JOIN osm_nodes nd ON nd.dataset = v.dataset AND nd.id = v.nid),
+resolved AS (SELECT dataset, id FROM p GROUP BY dataset, id, n HAVING count(*) = n),
+o AS (SELECT dataset, id, x AS x0, y AS y0 FROM p WHERE pos = 1),
+s AS (
+  SELECT a.dataset, a.id, sum((a.x - o.x0) * (b.y - o.y0) - (b.x - o.x0) * (a.y - o.y0)) AS twice
+  FROM p a JOIN p b ON a.dataset = b.dataset AND a.id = b.id AND b.pos = a.pos + 1
+  JOIN o ON o.dataset = a.dataset AND o.id = a.id
+  GROUP BY a.dataset, a.id)
+SELECT s.dataset, s.id, abs(twice) / 2 AS way_area FROM s JOIN resolved USING (dataset, id)
+"""

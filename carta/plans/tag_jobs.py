@@ -152,3 +152,168 @@ def build_roads(spark: SparkSession, root: str) -> DataFrame:
 def z_order(spark: SparkSession, root: str) -> DataFrame:
     return recipes.z_order(read_table(spark, root, "osm_ways"))
 
+
+
+# DuckDB statements of what these jobs return, over views named after the tables.
+def _ilike_any(col: str, values: list[str]) -> str:
+    return "(" + " OR ".join(f"{col} ILIKE '%{v}%'" for v in values) + ")"
+
+
+_ROADS_V_COMMON = [
+    _ilike_any("surface", ["paved", "asphalt", "cobblestone", "cobblestone:flattened", "concrete", "paving_stones", "metal"]),
+    _ilike_any("route", ["road"]),
+    _ilike_any("bridge", ["culvert", "low_water_crossing", "viaduct", "covered", "yes", "suspension", "movable"]),
+    _ilike_any("tunnel", ["yes", "building_passage"]),
+]
+_ROADS_V_LINES = " OR ".join([_ilike_any("tracktype", ["grade1", "grade2", "grade3", "grade4", "grade5"]), *_ROADS_V_COMMON])
+# Points have no tracktype column, so that rule is skipped there.
+_ROADS_V_POINTS = " OR ".join(_ROADS_V_COMMON)
+_ROADS_XV = "(" + _ilike_any("highway", ["cycleway", "bridleway", "footway", "pedestrian", "dummy"]) + " OR " + _ilike_any("disused", ["yes"]) + ")"
+
+FILTER_TAGS_ROADS_LINES_SQL = f"""
+SELECT osm_id, dataset, highway, way FROM map_lines
+WHERE highway IS NOT NULL OR (({_ROADS_V_LINES}) AND NOT (railway IS NOT NULL) AND NOT {_ROADS_XV})
+"""
+
+FILTER_TAGS_ROADS_LINES_DOCUMENTED_SQL = f"""
+SELECT osm_id, dataset, highway, way FROM map_lines
+WHERE coalesce(highway IS NOT NULL OR ({_ROADS_V_LINES}), false)
+  AND NOT (railway IS NOT NULL) AND NOT coalesce({_ROADS_XV}, false)
+"""
+
+PRESET_ROADS_SQL = f"""
+SELECT 'points' AS layer, osm_id, dataset, highway FROM map_points
+WHERE highway IS NOT NULL OR (({_ROADS_V_POINTS}) AND NOT (railway IS NOT NULL) AND NOT {_ROADS_XV})
+UNION ALL
+SELECT 'lines', osm_id, dataset, highway FROM map_lines
+WHERE highway IS NOT NULL OR (({_ROADS_V_LINES}) AND NOT (railway IS NOT NULL) AND NOT {_ROADS_XV})
+UNION ALL
+SELECT 'polygons', osm_id, dataset, highway FROM map_polygons
+WHERE highway IS NOT NULL OR (({_ROADS_V_LINES}) AND NOT (railway IS NOT NULL) AND NOT {_ROADS_XV})
+"""
+
+_MAIN_V = _ilike_any("highway", ["motorway", "trunk", "primary", "secondary", "tertiary"])
+PRESET_MAINROADS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, osm_id, dataset, highway, disused FROM {table} "
+    f"WHERE {_MAIN_V} AND NOT (railway IS NOT NULL) AND NOT {_ROADS_XV}"
+    for layer, table in (("points", "map_points"), ("lines", "map_lines"), ("polygons", "map_polygons"))
+)
+
+_WATER = (
+    "waterway IS NOT NULL OR water IS NOT NULL OR "
+    + _ilike_any("\"natural\"", ["water", "wadi", "waterfall"]) + " OR "
+    + _ilike_any("bridge", ["aqueduct"]) + " OR " + _ilike_any("landuse", ["reservoir"])
+)
+PRESET_WATERWAYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, osm_id, dataset, waterway, water, \"natural\" FROM {table} WHERE {_WATER}"
+    for layer, table in (("points", "map_points"), ("lines", "map_lines"), ("polygons", "map_polygons"))
+)
+
+PRESET_BOUNDARIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, osm_id, dataset, boundary FROM {table} WHERE boundary IS NOT NULL"
+    for layer, table in (("points", "map_points"), ("lines", "map_lines"), ("polygons", "map_polygons"))
+)
+
+_B = _ilike_any("boundary", ["administrative", "political", "political_fraction"])
+
+
+def _level_sql(levels: list[int], excluded: list[int]) -> str:
+    cond = f"({_B} OR {_ilike_any('admin_level', [str(i) for i in levels])})"
+    if excluded:
+        cond += f" AND NOT {_ilike_any('admin_level', [str(i) for i in excluded])}"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, osm_id, dataset, boundary, admin_level FROM {table} WHERE {cond}"
+        for layer, table in (("points", "map_points"), ("lines", "map_lines"), ("polygons", "map_polygons"))
+    )
+
+
+PRESET_ALL_DOMESTIC_BOUNDARIES_SQL = _level_sql(list(range(12)), [])
+PRESET_MAIN_DOMESTIC_BOUNDARIES_SQL = _level_sql([3, 4, 5, 6], [2, 7, 8, 9, 10, 11])
+PRESET_COUNTRY_BORDERS_SQL = _level_sql([2], [3, 4, 5, 6, 7, 8, 9, 10, 11])
+PRESET_BOUNDARY_LEVEL_4_SQL = _level_sql([4], [2, 3, 5, 6, 7, 8, 9, 10, 11])
+
+INCLUDE_BY_PRESENCE_SQL = "SELECT osm_id, dataset, highway IS NOT NULL AS matched FROM map_lines"
+INCLUDE_BY_VALUE_SQL = (
+    "SELECT osm_id, dataset, (surface ILIKE '%paved%' OR surface ILIKE '%asphalt%' OR highway ILIKE '%primary%') "
+    "AS matched FROM map_lines"
+)
+EXCLUDE_BY_PRESENCE_SQL = "SELECT osm_id, dataset, NOT (railway IS NOT NULL) AS kept FROM map_lines"
+EXCLUDE_BY_VALUE_SQL = (
+    "SELECT osm_id, dataset, NOT (highway ILIKE '%footway%' OR highway ILIKE '%cycleway%' OR disused ILIKE '%yes%') "
+    "AS kept FROM map_lines"
+)
+HAS_TAG_AFFIRMATIVE_SQL = "SELECT osm_id, dataset, coalesce(bicycle IS NOT NULL AND bicycle <> 'no', false) AS present FROM map_lines"
+
+THIN_FEATURES_SQL = """
+SELECT osm_id, dataset,
+  CASE WHEN culvert = 'yes' THEN true END AS culvert,
+  CASE WHEN intermittent = 'no' THEN false ELSE true END AS intermittent,
+  CASE WHEN "lock" = 'yes' THEN true WHEN "lock" = 'no' THEN false END AS "lock",
+  CASE WHEN toll = 'no' THEN false ELSE true END AS toll
+FROM map_points
+"""
+THIN_FEATURES_DOCUMENTED_SQL = """
+SELECT osm_id, dataset,
+  CASE WHEN culvert = 'yes' THEN true END AS culvert,
+  CASE WHEN intermittent IS NULL THEN NULL WHEN intermittent = 'no' THEN false ELSE true END AS intermittent,
+  CASE WHEN "lock" = 'yes' THEN true WHEN "lock" = 'no' THEN false END AS "lock",
+  CASE WHEN toll IS NULL THEN NULL WHEN toll = 'no' THEN false ELSE true END AS toll
+FROM map_points
+"""
+
+ROAD_CLASS_SQL = """
+SELECT * FROM (
+  SELECT osm_id, dataset, highway, tracktype,
+    CASE regexp_replace(highway, '_link$', '')
+      WHEN 'motorway' THEN 1 WHEN 'trunk' THEN 2 WHEN 'primary' THEN 3 WHEN 'secondary' THEN 4
+      WHEN 'tertiary' THEN 5 WHEN 'unclassified' THEN 6 WHEN 'residential' THEN 7 WHEN 'service' THEN 8
+      WHEN 'track' THEN CASE tracktype WHEN 'grade1' THEN 9 WHEN 'grade2' THEN 10 WHEN 'grade3' THEN 11
+                                       WHEN 'grade4' THEN 12 WHEN 'grade5' THEN 13 ELSE 14 END
+    END AS rank
+  FROM map_lines) WHERE rank IS NOT NULL AND rank <= 5
+"""
+
+CLASSIFY_AREAS_SQL = """
+SELECT osm_id, dataset, 'admin' AS class FROM map_polygons
+WHERE boundary = 'administrative' AND regexp_matches(trim(admin_level), '^[+-]?[0-9]{1,9}$')
+  AND CAST(trim(admin_level) AS INTEGER) <= 4
+UNION ALL SELECT osm_id, dataset, 'protected' FROM map_polygons WHERE boundary IN ('protected_area', 'national_park')
+UNION ALL SELECT osm_id, dataset, 'canal' FROM map_polygons WHERE waterway = 'canal'
+UNION ALL SELECT osm_id, dataset, 'intermittent_water' FROM map_polygons
+WHERE intermittent = 'yes' AND (waterway IS NOT NULL OR water IS NOT NULL OR "natural" = 'water')
+"""
+
+THEMATIC_LAYERS_SQL = """
+SELECT 'buildings' AS theme, 'polygons' AS layer, osm_id, dataset FROM map_polygons WHERE building IS NOT NULL
+UNION ALL SELECT 'landuse', 'polygons', osm_id, dataset FROM map_polygons WHERE landuse IS NOT NULL
+UNION ALL SELECT 'places', 'points', osm_id, dataset FROM map_points WHERE place IS NOT NULL
+UNION ALL SELECT 'points', 'points', osm_id, dataset FROM map_points WHERE place IS NULL
+UNION ALL SELECT 'roads', 'lines', osm_id, dataset FROM map_lines WHERE highway IS NOT NULL
+UNION ALL SELECT 'railways', 'lines', osm_id, dataset FROM map_lines WHERE railway IS NOT NULL
+"""
+
+BUILD_ROADS_SQL = """
+SELECT osm_id, dataset, highway, railway, boundary, way FROM map_lines
+WHERE highway IN ('motorway', 'motorway_link', 'trunk', 'trunk_link', 'primary', 'primary_link', 'secondary', 'secondary_link')
+   OR railway IS NOT NULL OR boundary = 'administrative'
+"""
+
+Z_ORDER_SQL = """
+WITH t AS (
+  SELECT dataset, id,
+    list_filter(tags, lambda x: x.key = 'layer')[1].value AS layer,
+    list_filter(tags, lambda x: x.key = 'highway')[1].value AS highway,
+    len(list_filter(tags, lambda x: x.key = 'railway')) > 0 AS rail,
+    list_filter(tags, lambda x: x.key = 'bridge')[1].value AS bridge,
+    list_filter(tags, lambda x: x.key = 'tunnel')[1].value AS tunnel
+  FROM osm_ways)
+SELECT dataset, id, CAST(
+  10 * CASE WHEN regexp_matches(trim(layer), '^[+-]?[0-9]{1,9}$') THEN CAST(trim(layer) AS INTEGER) ELSE 0 END
+  + CASE regexp_replace(highway, '_link$', '') WHEN 'motorway' THEN 9 WHEN 'trunk' THEN 8 WHEN 'primary' THEN 7
+      WHEN 'secondary' THEN 6 WHEN 'tertiary' THEN 4 WHEN 'residential' THEN 3 WHEN 'unclassified' THEN 3
+      WHEN 'road' THEN 3 ELSE 0 END
+  + CASE WHEN rail THEN 5 ELSE 0 END
+  + CASE WHEN bridge IN ('yes', 'true', '1') THEN 10 ELSE 0 END
+  - CASE WHEN tunnel IN ('yes', 'true', '1') THEN 10 ELSE 0 END AS INTEGER) AS z_order
+FROM t
+"""
