@@ -35,10 +35,31 @@ def with_boundary_ids(bounds: DataFrame) -> DataFrame:
     return bounds.withColumn("bid", F.xxhash64(F.col("the_geom"), F.lit("boundary")))
 
 
+_INDEXES: list[tuple[DataFrame, float, S.BoundaryIndex]] = []
+
+
 def boundary_index(bounds: DataFrame, cell: float = S.DEFAULT_CELL) -> S.BoundaryIndex:
-    """Grid index over the distinct geometries of a keyed boundary table."""
+    """Grid index over the distinct geometries of a keyed boundary table.
+
+    Like ``DataFrame.cache()``, an index is reused for a semantically equal
+    boundary plan in the same session; call :func:`clear_index_cache` after
+    the boundary tables change.
+    """
     geoms = bounds.select("bid", "the_geom").dropDuplicates(["bid"])
-    return S.build_index(geoms, cell=cell)
+    for plan, c, index in _INDEXES:
+        if c == cell and plan.sparkSession is geoms.sparkSession and plan.sameSemantics(geoms):
+            return index
+    index = S.build_index(geoms, cell=cell)
+    _INDEXES.append((geoms, cell, index))
+    return index
+
+
+def clear_index_cache() -> None:
+    """Forget (and unpersist) every cached boundary index."""
+    for _plan, _cell, index in _INDEXES:
+        index.cells.unpersist()
+        index.reps.unpersist()
+    _INDEXES.clear()
 
 
 def _match(features: DataFrame, kind: str, index: S.BoundaryIndex, interior: bool | None = None) -> DataFrame:

@@ -55,9 +55,6 @@ SAMPLE_OFFSET = 1e-7
 # Broadcast the boundary index only below this many rows (about 100 bytes each).
 BROADCAST_MAX_EDGES = 2_000_000
 
-EDGE_SCHEMA = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
-
-
 def _floor_cell(v: Column, g: float) -> Column:
     return F.floor(v / F.lit(g)).cast("long")
 
@@ -87,17 +84,24 @@ def _closed(arr: Column, other: Column) -> Column:
 def polygon_rings(df: DataFrame, key_cols: list[str], decoded: str = "g") -> DataFrame:
     """Closed polygon rings (dim 2) of decoded geometries with their signed area.
 
-    Parts whose outer ring has zero area are dropped: they have no interior.
+    Parts whose outer ring has zero area are dropped (they have no interior);
+    the test runs per row, over that row's rings, with no join.
     """
-    rings = df.select(*key_cols, F.inline(F.col(f"{decoded}.rings"))).where(
-        (F.col("dim") == 2) & (F.size("xs") >= 3)
-    )
-    rings = rings.select(
-        *key_cols, "part", "ring", _closed(F.col("xs"), F.col("ys")).alias("xs"),
-        _closed(F.col("ys"), F.col("xs")).alias("ys"),
-    ).withColumn("area", ring_signed_area(F.col("xs"), F.col("ys")))
-    outer = rings.where(F.col("ring") == 0).where(F.col("area") != 0).select(*key_cols, "part")
-    return rings.join(outer, [*key_cols, "part"], "left_semi")
+    rings = F.col(f"{decoded}.rings")
+
+    def closed(r):
+        xs, ys = r["xs"], r["ys"]
+        xs_c, ys_c = _closed(xs, ys), _closed(ys, xs)
+        return F.struct(
+            r["part"].alias("part"), r["ring"].alias("ring"), xs_c.alias("xs"), ys_c.alias("ys"),
+            ring_signed_area(xs_c, ys_c).alias("area"),
+        )
+
+    polys = F.transform(F.filter(rings, lambda r: (r["dim"] == 2) & (F.size(r["xs"]) >= 3)), closed)
+    staged = df.select(*key_cols, polys.alias("_p"))
+    valid = F.transform(F.filter("_p", lambda r: (r["ring"] == 0) & (r["area"] != 0)), lambda r: r["part"])
+    kept = F.filter("_p", lambda r: F.array_contains(valid, r["part"]))
+    return staged.select(*key_cols, F.inline(kept))
 
 
 def ring_edges(rings: DataFrame, key_cols: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -151,18 +155,20 @@ class BoundaryIndex:
 
 
 def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid", cell: float = DEFAULT_CELL) -> BoundaryIndex:
-    """Index boundary geometries (lon/lat WKB) for the spatial joins."""
+    """Index boundary geometries (lon/lat WKB) for the spatial joins.
+
+    Boundary tables are small and fixed in size, so the index is cached for
+    reuse by every layer of a job and its row count decides on broadcasting.
+    """
     g = float(cell)
     decoded = boundaries.select(F.col(key).alias("bid"), decode_lonlat(F.col(geom)).alias("g"))
-    # Boundary tables are small and fixed in size: decode once and reuse.
-    rings = polygon_rings(decoded, ["bid"]).cache()
+    rings = polygon_rings(decoded, ["bid"])
     edges = ring_edges(rings, ["bid", "part"]).withColumnRenamed("part", "bpart").cache()
 
-    edge_cells = (
-        explode_cells(edges, g, 1e-9)
-        .groupBy("bid", "bpart", "cx", "cy")
-        .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    )
+    # One row per (edge cell, edge).
+    cell_edges = explode_cells(edges, g, 1e-9).withColumnsRenamed({"x1": "ex1", "y1": "ey1", "x2": "ex2", "y2": "ey2"})
+    ref_x = (F.col("cx") + F.lit(REF_FX)) * F.lit(g)
+    ref_y = (F.col("cy") + F.lit(REF_FY)) * F.lit(g)
 
     # Scanline crossings at each grid row's reference height.
     ymin, ymax = F.least("y1", "y2"), F.greatest("y1", "y2")
@@ -174,91 +180,59 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
                 F.floor(ymax / F.lit(g) - F.lit(REF_FY)).cast("long") + 1,
             )
         ),
-    ).withColumn("ry", (F.col("cy") + F.lit(REF_FY)) * F.lit(g))
+    ).withColumn("ry", ref_y)
     crossings = rows.where((F.col("y1") > F.col("ry")) != (F.col("y2") > F.col("ry"))).select(
-        "bid",
-        "bpart",
-        "cy",
-        (F.col("x1") + (F.col("ry") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias(
-            "xi"
-        ),
-    )
-
-    ref_x = (F.col("cx") + F.lit(REF_FX)) * F.lit(g)
-    left_counts = (
-        edge_cells.select("bid", "bpart", "cx", "cy")
-        .join(crossings, ["bid", "bpart", "cy"])
-        .where(F.col("xi") < ref_x)
-        .groupBy("bid", "bpart", "cx", "cy")
-        .agg(F.count(F.lit(1)).alias("n_left"))
-    )
-    edge_rows = edge_cells.join(left_counts, ["bid", "bpart", "cx", "cy"], "left").select(
-        "bid",
-        "bpart",
-        "cx",
-        "cy",
-        F.lit("edge").alias("state"),
-        ref_x.alias("rx"),
-        ((F.col("cy") + F.lit(REF_FY)) * F.lit(g)).alias("ry"),
-        ((F.coalesce(F.col("n_left"), F.lit(0)) % 2) == 1).alias("ref_in"),
-        "edges",
-    )
-
-    # Inside cells: between the 1st and 2nd, 3rd and 4th... crossing of a row.
-    w = Window.partitionBy("bid", "bpart", "cy").orderBy("xi")
+        "bid", "bpart", "cy",
+        (F.col("x1") + (F.col("ry") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("xi"),
+    )
+
+    # Reference status of every edge cell: crossings left of its reference point,
+    # counted with one window per (part, grid row) over crossings and edge rows.
+    marks = crossings.select("bid", "bpart", "cy", F.col("xi").alias("pos"), F.lit(1).alias("is_x"),
+                             *[F.lit(None).cast(t).alias(c) for c, t in (("cx", "long"), ("ex1", "double"), ("ey1", "double"),
+                                                                         ("ex2", "double"), ("ey2", "double"))])
+    cells_marked = cell_edges.select("bid", "bpart", "cy", ref_x.alias("pos"), F.lit(0).alias("is_x"),
+                                     "cx", "ex1", "ey1", "ex2", "ey2")
+    w = Window.partitionBy("bid", "bpart", "cy").orderBy("pos", F.desc("is_x")).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = marks.unionByName(cells_marked).withColumn("n_left", F.sum("is_x").over(w))
+    edge_rows = scanned.where(F.col("is_x") == 0).select(
+        "bid", "bpart", "cx", "cy", F.lit("edge").alias("state"), ref_x.alias("rx"), ref_y.alias("ry"),
+        (F.col("n_left") % 2 == 1).alias("ref_in"), "ex1", "ey1", "ex2", "ey2",
+    )
+
+    # Inside cells: reference points between the 1st and 2nd, 3rd and 4th... crossing of a row.
+    wx = Window.partitionBy("bid", "bpart", "cy").orderBy("xi")
     spans = (
-        crossings.withColumn("k", F.row_number().over(w))
-        .withColumn("xe", F.lead("xi").over(w))
+        crossings.withColumn("k", F.row_number().over(wx))
+        .withColumn("xe", F.lead("xi").over(wx))
         .where((F.col("k") % 2 == 1) & F.col("xe").isNotNull())
     )
-    inside = spans.withColumn(
-        "cx",
-        F.explode(
-            F.sequence(
-                F.ceil(F.col("xi") / F.lit(g) - F.lit(REF_FX)).cast("long"),
-                F.greatest(
-                    F.floor(F.col("xe") / F.lit(g) - F.lit(REF_FX)).cast("long"),
-                    F.ceil(F.col("xi") / F.lit(g) - F.lit(REF_FX)).cast("long") - 1,
-                ),
-            )
-        ),
-    ).where(ref_x > F.col("xi")).where(ref_x < F.col("xe"))
-    inside = inside.select("bid", "bpart", "cx", "cy").join(
-        edge_cells.select("bid", "bpart", "cx", "cy"), ["bid", "bpart", "cx", "cy"], "left_anti"
+    first = F.ceil(F.col("xi") / F.lit(g) - F.lit(REF_FX)).cast("long")
+    last = F.floor(F.col("xe") / F.lit(g) - F.lit(REF_FX)).cast("long")
+    inside = (
+        spans.where(last >= first)
+        .withColumn("cx", F.explode(F.sequence(first, last)))
+        .where((ref_x > F.col("xi")) & (ref_x < F.col("xe")))
+        .select("bid", "bpart", "cx", "cy")
+        .join(cell_edges.select("bid", "bpart", "cx", "cy"), ["bid", "bpart", "cx", "cy"], "left_anti")
     )
     inside_rows = inside.select(
-        "bid",
-        "bpart",
-        "cx",
-        "cy",
-        F.lit("in").alias("state"),
-        F.lit(None).cast("double").alias("rx"),
-        F.lit(None).cast("double").alias("ry"),
-        F.lit(True).alias("ref_in"),
-        F.lit(None).cast(EDGE_SCHEMA).alias("edges"),
-    )
-    edge_rows = edge_rows.select(
-        "bid", "bpart", "cx", "cy", "state", "rx", "ry", "ref_in", F.inline("edges")
-    ).withColumnsRenamed({"x1": "ex1", "y1": "ey1", "x2": "ex2", "y2": "ey2"})
-    inside_rows = inside_rows.drop("edges").select(
-        "*", *[F.lit(None).cast("double").alias(c) for c in ("ex1", "ey1", "ex2", "ey2")]
+        "bid", "bpart", "cx", "cy", F.lit("in").alias("state"),
+        F.lit(None).cast("double").alias("rx"), F.lit(None).cast("double").alias("ry"), F.lit(True).alias("ref_in"),
+        *[F.lit(None).cast("double").alias(c) for c in ("ex1", "ey1", "ex2", "ey2")],
     )
     cells = edge_rows.unionByName(inside_rows).cache()
 
     reps = (
         rings.where(F.col("ring") == 0)
-        .select(
-            "bid",
-            F.col("part").alias("bpart"),
-            F.get(F.col("xs"), 0).alias("px"),
-            F.get(F.col("ys"), 0).alias("py"),
-        )
+        .select("bid", F.col("part").alias("bpart"), F.get(F.col("xs"), 0).alias("px"), F.get(F.col("ys"), 0).alias("py"))
         .withColumn("cx", _floor_cell(F.col("px"), g))
         .withColumn("cy", _floor_cell(F.col("py"), g))
         .cache()
     )
-    n_edges = cells.count()
-    return BoundaryIndex(cell=g, cells=cells, reps=reps, n_edges=int(n_edges))
+    n_rows = cells.count()
+    edges.unpersist()
+    return BoundaryIndex(cell=g, cells=cells, reps=reps, n_edges=int(n_rows))
 
 
 def geometry_key(way: Column) -> list[Column]:
@@ -267,9 +241,18 @@ def geometry_key(way: Column) -> list[Column]:
 
 
 def decode_features(features: DataFrame, way: str = "way", mercator: bool = True) -> DataFrame:
-    """gk1, gk2 and the decoded lon/lat geometry ``g`` of each feature row (narrow)."""
+    """gk1, gk2 and the decoded lon/lat geometry ``g`` of each feature row.
+
+    Large inputs keep their scan partitioning (the step is narrow).  An input
+    read as fewer partitions than the cluster can run at once (a small table in
+    one file) is spread round-robin first, so the geometry work uses every core.
+    """
     decode = decode_mercator if mercator else decode_lonlat
-    return features.select(*geometry_key(F.col(way)), decode(F.col(way)).alias("g"))
+    geoms = features.select(way)
+    parallelism = features.sparkSession.sparkContext.defaultParallelism
+    if geoms.rdd.getNumPartitions() * 2 <= parallelism:
+        geoms = geoms.repartition(parallelism)
+    return geoms.select(*geometry_key(F.col(way)), decode(F.col(way)).alias("g"))
 
 
 def feature_segments(decoded: DataFrame) -> DataFrame:
@@ -332,20 +315,6 @@ def _cell_is(px: str, py: str, g: float) -> str:
     return f"(floor(({px}) / {g!r}) = cx AND floor(({py}) / {g!r}) = cy)"
 
 
-def _crossing(px: str, py: str) -> str:
-    """1 if the segment from the cell's reference point to p crosses this row's edge, else 0."""
-    return (
-        "(CASE WHEN state = 'edge' AND "
-        + P.crosses_for_parity("rx", "ry", px, py, "ex1", "ey1", "ex2", "ey2")
-        + " THEN 1 ELSE 0 END)"
-    )
-
-
-def _near(px: str, py: str) -> str:
-    """p lies on this row's edge (within EPS)."""
-    return f"(state = 'edge' AND {P.point_seg_dist2(px, py, 'ex1', 'ey1', 'ex2', 'ey2')} <= {P.EPS2!r})"
-
-
 def _candidates(segments: DataFrame, index: BoundaryIndex, margin) -> DataFrame:
     """(segment, cell, index row) candidates: the only shuffle-free step of a spatial join."""
     return explode_cells(segments, index.cell, margin).join(index.for_join(), ["cx", "cy"])
@@ -356,6 +325,77 @@ def _inside(here: str, crossings: str) -> F.Column:
     return F.col(here) & (F.col("is_in") | (F.col("ref_in") != (F.col(crossings) % 2 == 1)))
 
 
+def _clamp01(v: Column) -> Column:
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), v))
+
+
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns in their own projection, so later stages share them instead of inlining copies."""
+    return df.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
+def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFrame:
+    """Shared geometry of each (segment, edge) row, built in stages.
+
+    For the segment a→b and the outline edge e1→e2 of the row it adds the squared
+    segment–edge distance ``sd2``, whether they cross properly, and for each
+    tested point p (given as (name, x column, y column)) its squared distance to
+    the edge ``d2_<name>`` and whether the segment from the cell's reference
+    point to p crosses the edge ``c_<name>``.
+    """
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    ex1, ey1, ex2, ey2 = (F.col(c) for c in ("ex1", "ey1", "ex2", "ey2"))
+    rx, ry = F.col("rx"), F.col("ry")
+    df = _stage(cand, sdx=x2 - x1, sdy=y2 - y1, edx=ex2 - ex1, edy=ey2 - ey1)
+    sdx, sdy, edx, edy = (F.col(c) for c in ("sdx", "sdy", "edx", "edy"))
+    df = _stage(df, slen2=sdx * sdx + sdy * sdy, elen2=edx * edx + edy * edy)
+    slen2, elen2 = F.col("slen2"), F.col("elen2")
+
+    def on_edge_line(px, py):  # orientation of p against the edge's line
+        return edx * (py - ey1) - edy * (px - ex1)
+
+    def along_edge(px, py):
+        return F.when(elen2 > 0, _clamp01(((px - ex1) * edx + (py - ey1) * edy) / elen2)).otherwise(F.lit(0.0))
+
+    def along_seg(px, py):
+        return F.when(slen2 > 0, _clamp01(((px - x1) * sdx + (py - y1) * sdy) / slen2)).otherwise(F.lit(0.0))
+
+    stage = dict(
+        o_r=on_edge_line(rx, ry),
+        o1=sdx * (ey1 - y1) - sdy * (ex1 - x1),
+        o2=sdx * (ey2 - y1) - sdy * (ex2 - x1),
+        t1=along_seg(ex1, ey1),
+        t2=along_seg(ex2, ey2),
+    )
+    for name, px, py in points:
+        px_, py_ = F.col(px), F.col(py)
+        stage[f"o_{name}"] = on_edge_line(px_, py_)
+        stage[f"t_{name}"] = along_edge(px_, py_)
+        stage[f"r1_{name}"] = (px_ - rx) * (ey1 - ry) - (py_ - ry) * (ex1 - rx)
+        stage[f"r2_{name}"] = (px_ - rx) * (ey2 - ry) - (py_ - ry) * (ex2 - rx)
+    df = _stage(df, **stage)
+
+    stage = dict(
+        d2_e1=(x1 + F.col("t1") * sdx - ex1) ** 2 + (y1 + F.col("t1") * sdy - ey1) ** 2,
+        d2_e2=(x1 + F.col("t2") * sdx - ex2) ** 2 + (y1 + F.col("t2") * sdy - ey2) ** 2,
+    )
+    for name, px, py in points:
+        t = F.col(f"t_{name}")
+        stage[f"d2_{name}"] = (ex1 + t * edx - F.col(px)) ** 2 + (ey1 + t * edy - F.col(py)) ** 2
+        # Half-open parity rule: an edge end on the line r-p counts as below it.
+        stage[f"c_{name}"] = (
+            (F.col("state") == "edge")
+            & ((F.col(f"r1_{name}") > 0) != (F.col(f"r2_{name}") > 0))
+            & ((F.col("o_r") > 0) != (F.col(f"o_{name}") > 0))
+        ).cast("int")
+    df = _stage(df, **stage)
+    proper_raw = (F.col("o1") * F.col("o2") < 0) & (F.col("o_a") * F.col("o_b") < 0)
+    ends = F.least(F.col("d2_a"), F.col("d2_b"), F.col("d2_e1"), F.col("d2_e2"))
+    return _stage(df, proper_raw=proper_raw, ends=ends).withColumn(
+        "sd2", F.when(F.col("proper_raw"), F.lit(0.0)).otherwise(F.col("ends"))
+    )
+
+
 def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) -> DataFrame:
     """Per (gk1, gk2, bid): ``hit`` (geometries intersect) and ``strict`` (interiors meet).
 
@@ -368,42 +408,40 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) ->
     """
     g = index.cell
     cand = _candidates(feature_segments(decoded), index, COVER_MARGIN)
-    e = ("ex1", "ey1", "ex2", "ey2")
-    touch = f"(state = 'edge' AND {P.seg_seg_dist2('x1', 'y1', 'x2', 'y2', *e)} <= {P.EPS2!r})"
-    ends = ", ".join(
-        [
-            P.point_seg_dist2("x1", "y1", *e),
-            P.point_seg_dist2("x2", "y2", *e),
-            P.point_seg_dist2("ex1", "ey1", "x1", "y1", "x2", "y2"),
-            P.point_seg_dist2("ex2", "ey2", "x1", "y1", "x2", "y2"),
-        ]
-    )
-    proper = f"(state = 'edge' AND {P.proper_cross('x1', 'y1', 'x2', 'y2', *e)} AND least({ends}) > {P.EPS2!r})"
-    cols = [
-        F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
-        F.expr(f"last AND {_cell_is('x2', 'y2', g)}").alias("b_here"),
-        F.expr(_crossing("x1", "y1")).alias("ca"),
-        F.expr(_crossing("x2", "y2")).alias("cb"),
-        F.expr(_near("x1", "y1")).alias("na"),
-        F.expr(_near("x2", "y2")).alias("nb"),
-        F.expr(touch).alias("touch"),
-        F.expr(proper).alias("proper"),
-    ]
+    points = [("a", "x1", "y1"), ("b", "x2", "y2")]
     if polygons:
         length = F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2)
         side = F.when(F.col("left_in"), F.lit(SAMPLE_OFFSET)).otherwise(F.lit(-SAMPLE_OFFSET)) / F.when(
             length > 0, length
         ).otherwise(F.lit(1.0))
-        cand = cand.withColumn("sx", (F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * side)
-        cand = cand.withColumn("sy", (F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * side)
+        cand = _stage(
+            cand,
+            sx=(F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * side,
+            sy=(F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * side,
+        )
+        points.append(("s", "sx", "sy"))
+    t = _edge_terms(cand, points)
+    is_edge = F.col("state") == "edge"
+    eps2 = F.lit(P.EPS2)
+    cols = [
+        F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
+        F.expr(f"last AND {_cell_is('x2', 'y2', g)}").alias("b_here"),
+        F.coalesce(F.col("c_a"), F.lit(0)).alias("ca"),
+        F.coalesce(F.col("c_b"), F.lit(0)).alias("cb"),
+        F.coalesce(is_edge & (F.col("d2_a") <= eps2), F.lit(False)).alias("na"),
+        F.coalesce(is_edge & (F.col("d2_b") <= eps2), F.lit(False)).alias("nb"),
+        F.coalesce(is_edge & (F.col("sd2") <= eps2), F.lit(False)).alias("touch"),
+        F.coalesce(is_edge & F.col("proper_raw") & (F.col("ends") > eps2), F.lit(False)).alias("proper"),
+    ]
+    if polygons:
         cols += [
             F.expr(f"dim = 2 AND {_cell_is('sx', 'sy', g)}").alias("s_here"),
-            F.expr(_crossing("sx", "sy")).alias("cs"),
-            F.expr(_near("sx", "sy")).alias("ns"),
+            F.coalesce(F.col("c_s"), F.lit(0)).alias("cs"),
+            F.coalesce(is_edge & (F.col("d2_s") <= eps2), F.lit(False)).alias("ns"),
         ]
     else:
         cols += [F.lit(False).alias("s_here"), F.lit(0).alias("cs"), F.lit(False).alias("ns")]
-    rows = cand.select("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in", *cols)
+    rows = t.select("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in", *cols)
     per_cell = rows.groupBy("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy").agg(
         F.max(F.col("state") == "in").alias("is_in"),
         F.first("ref_in").alias("ref_in"),
@@ -466,15 +504,19 @@ def _boundary_inside_polygons(decoded: DataFrame, index: BoundaryIndex) -> DataF
     )
 
 
-def _distance_rows(decoded: DataFrame, index: BoundaryIndex, margin, d_expr: str) -> DataFrame:
-    """Per (gk1, gk2, bid): the smallest ``d_expr`` over edges, 0 where a vertex lies in or on the boundary."""
+def _distance_rows(decoded: DataFrame, index: BoundaryIndex, margin, distance=None) -> DataFrame:
+    """Per (gk1, gk2, bid): the smallest segment–edge distance, 0 where a vertex lies in or on the boundary.
+
+    ``distance`` maps the staged terms to a distance column (default: planar degrees).
+    """
     g = index.cell
-    cand = _candidates(feature_segments(decoded), index, margin)
-    rows = cand.select(
+    t = _edge_terms(_candidates(feature_segments(decoded), index, margin), [("a", "x1", "y1"), ("b", "x2", "y2")])
+    d = F.sqrt(F.col("sd2")) if distance is None else distance
+    rows = t.select(
         "gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in",
         F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
-        F.expr(_crossing("x1", "y1")).alias("ca"),
-        F.expr(f"CASE WHEN state = 'edge' THEN {d_expr} END").alias("d"),
+        F.coalesce(F.col("c_a"), F.lit(0)).alias("ca"),
+        F.when(F.col("state") == "edge", d).alias("d"),
     )
     per_cell = rows.groupBy("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy").agg(
         F.max(F.col("state") == "in").alias("is_in"),
@@ -489,8 +531,7 @@ def _distance_rows(decoded: DataFrame, index: BoundaryIndex, margin, d_expr: str
 
 def distance_features(decoded: DataFrame, index: BoundaryIndex, radius: float, polygons: bool) -> DataFrame:
     """Per (gk1, gk2, bid) within ``radius`` degrees: the planar distance (0 when they meet)."""
-    d2 = P.seg_seg_dist2("x1", "y1", "x2", "y2", "ex1", "ey1", "ex2", "ey2")
-    rows = _distance_rows(decoded, index, float(radius) + COVER_MARGIN, f"sqrt({d2})")
+    rows = _distance_rows(decoded, index, float(radius) + COVER_MARGIN)
     if polygons:
         inside = _boundary_inside_polygons(decoded, index).where("hit").select(
             "gk1", "gk2", "bid", F.lit(0.0).alias("d")
@@ -538,15 +579,16 @@ def distance_features_metres(decoded: DataFrame, index: BoundaryIndex, radius_m:
     maxlat = F.least(F.greatest(F.abs("y1"), F.abs("y2")) + F.lit(dlat), F.lit(89.9))
     margin = F.lit(dlat) / F.cos(F.radians(maxlat)) + F.lit(COVER_MARGIN)
     e = ("ex1", "ey1", "ex2", "ey2")
-    touching = f"{P.seg_seg_dist2('x1', 'y1', 'x2', 'y2', *e)} <= {P.EPS2!r}"
-    pair = (
+    pair = F.expr(
         "least("
         + _arc_dist_sql("x1", "y1", *e) + ", "
         + _arc_dist_sql("x2", "y2", *e) + ", "
         + _arc_dist_sql("ex1", "ey1", "x1", "y1", "x2", "y2") + ", "
         + _arc_dist_sql("ex2", "ey2", "x1", "y1", "x2", "y2") + ")"
     )
-    rows = _distance_rows(decoded, index, margin, f"(CASE WHEN {touching} THEN 0D ELSE {pair} END) * {float(earth_radius)!r}")
+    touching = F.col("sd2") <= F.lit(P.EPS2)
+    metres = F.when(touching, F.lit(0.0)).otherwise(pair) * F.lit(float(earth_radius))
+    rows = _distance_rows(decoded, index, margin, metres)
     out = rows.groupBy("gk1", "gk2", "bid").agg(F.min("d").alias("distance"))
     return out.where(F.col("distance") <= F.lit(float(radius_m)))
 
