@@ -199,3 +199,30 @@ def force_collection(way: Column) -> tuple[Column, Column]:
 
 def mercator_to_lonlat(x: float, y: float) -> tuple[float, float]:
     return math.degrees(x / EARTH_RADIUS), math.degrees(math.atan(math.sinh(y / EARTH_RADIUS)))
+
+
+def _encode_batch(kinds: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+    out = []
+    for kind, x, y in zip(kinds.to_pylist(), xs.to_numpy(zero_copy_only=False), ys.to_numpy(zero_copy_only=False)):
+        if kind is None or x is None or y is None:
+            out.append(None)
+            continue
+        xy = np.empty((len(x), 2), dtype="<f8")
+        xy[:, 0], xy[:, 1] = x, y
+        if kind == 1:
+            out.append(struct.pack("<BI", 1, 1) + xy[:1].tobytes())
+        elif kind == 2:
+            out.append(struct.pack("<BII", 1, 2, len(xy)) + xy.tobytes())
+        else:
+            out.append(struct.pack("<BIII", 1, 3, 1, len(xy)) + xy.tobytes())
+    return pa.array(out, pa.binary())
+
+
+@F.arrow_udf(T.BinaryType())
+def _encode(kinds: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+    return _encode_batch(kinds, xs, ys)
+
+
+def encode_wkb(kind: Column, xs: Column, ys: Column) -> Column:
+    """Little-endian WKB of a point (kind 1), line string (2) or one-ring polygon (3)."""
+    return _encode(kind.cast("int"), xs, ys)

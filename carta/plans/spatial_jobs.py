@@ -231,3 +231,16 @@ SELECT name, country, {_slug_sql('country')} || '_' || {_slug_sql('name')} AS st
        translate(country, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folder
 FROM (SELECT DISTINCT name_1 AS name, name_0 AS country FROM province_bounds WHERE name_1 IS NOT NULL)
 """
+
+
+def stack_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct union of the three layers in one wide table, geometry as a collection.
+
+    Columns a layer lacks are NULL; ``layer`` says where a row came from.
+    """
+    parts = []
+    for kind, df in scan_layers(spark, root).items():
+        geom, _n = _force_collection(F.col("way"))
+        parts.append(df.withColumn("way", geom).withColumn("layer", F.lit(PLURAL[kind])))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.distinct()

@@ -251,3 +251,24 @@ s AS (
   GROUP BY a.dataset, a.id)
 SELECT s.dataset, s.id, abs(twice) / 2 AS way_area FROM s JOIN resolved USING (dataset, id)
 """
+
+
+def build_points(spark: SparkSession, root: str) -> DataFrame:
+    """Point layer built from the node snapshot."""
+    from carta.operators.features import build_points as build
+
+    return build(read_table(spark, root, "osm_nodes"))
+
+
+def build_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line layer built from the way and node snapshots."""
+    from carta.operators.features import build_ways
+
+    return build_ways(read_table(spark, root, "osm_ways"), read_table(spark, root, "osm_nodes"))[0]
+
+
+def build_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Polygon layer (closed area ways) built from the way and node snapshots."""
+    from carta.operators.features import build_ways
+
+    return build_ways(read_table(spark, root, "osm_ways"), read_table(spark, root, "osm_nodes"))[1]
