@@ -76,3 +76,24 @@ def test_built_polygons_agree_with_way_area(spark, data_dir):
         assert r.way_area == pytest.approx(r.expected, rel=1e-9)
     decoded = polys.select(decode_mercator("way")["gtype"].alias("t")).distinct().collect()
     assert [r.t for r in decoded] == [3]
+
+
+def test_refresh_equals_rebuild(spark, data_dir):
+    from carta.operators import changes as C
+    from carta.operators.features import build_points as points_of
+    from carta.sources.tables import scan_elements
+
+    root = str(data_dir / "sf0.01")
+    refreshed = sync_jobs.refresh_features(spark, root)
+    nodes, ways, rels = scan_elements(spark, root)
+    after = C.apply_changes(C.unify_elements(nodes, ways, rels), sync_jobs.pending_changes(spark, root))
+    new_nodes, new_ways, _ = C.split_elements(after)
+    lines, polygons = build_ways(new_ways, new_nodes)
+    cols = ["osm_id", "dataset", "z_order", "way_area", "way"]
+    rebuilt = (
+        points_of(new_nodes).withColumn("way_area", F.lit(None).cast("double")).select(F.lit("points").alias("layer"), *cols)
+        .unionByName(lines.select(F.lit("lines").alias("layer"), *cols))
+        .unionByName(polygons.select(F.lit("polygons").alias("layer"), *cols))
+    )
+    assert refreshed.exceptAll(rebuilt).count() == 0
+    assert rebuilt.exceptAll(refreshed).count() == 0
