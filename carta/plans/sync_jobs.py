@@ -295,3 +295,11 @@ def refresh_features(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(out["line"].select(F.lit("lines").alias("layer"), *cols))
         .unionByName(out["polygon"].select(F.lit("polygons").alias("layer"), *cols))
     )
+
+
+def build_multipolygons(spark: SparkSession, root: str) -> DataFrame:
+    """Polygon features assembled from multipolygon and boundary relations."""
+    from carta.operators.multipolygons import build_multipolygons as build
+
+    nodes, ways, rels = scan_elements(spark, root)
+    return build(rels, ways, nodes)[0]

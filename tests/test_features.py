@@ -97,3 +97,57 @@ def test_refresh_equals_rebuild(spark, data_dir):
     )
     assert refreshed.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(refreshed).count() == 0
+
+
+REL_SCHEMA = "id long, dataset string, version int, ts timestamp, uid long, user string, changeset long, members array<struct<type:string,ref:bigint,role:string>>, tags array<struct<key:string,value:string>>"
+
+
+def test_multipolygon_rings_holes_and_open_boundaries(spark):
+    from carta.operators.multipolygons import build_multipolygons
+
+    pts = {1: (0, 0), 2: (4, 0), 3: (4, 4), 4: (0, 4), 5: (1, 1), 6: (2, 1), 7: (2, 2), 8: (1, 2),
+           9: (10, 10), 10: (11, 10), 11: (11, 11), 12: (10, 11)}
+    nodes = spark.createDataFrame(
+        [(i, "d", 1, TS, 1, "u", 1, float(x), float(y), []) for i, (x, y) in pts.items()], NODE_SCHEMA
+    )
+    ways = spark.createDataFrame(
+        [
+            (100, "d", 1, TS, 1, "u", 1, [1, 2, 3], []),  # outer, first half
+            (101, "d", 1, TS, 1, "u", 1, [1, 4, 3], []),  # outer, second half, reversed
+            (102, "d", 1, TS, 1, "u", 1, [5, 6, 7, 8, 5], []),  # hole
+            (103, "d", 1, TS, 1, "u", 1, [9, 10, 11, 12, 9], []),  # second outer
+            (104, "d", 1, TS, 1, "u", 1, [9, 10, 11], []),  # boundary missing its closing way
+        ],
+        WAY_SCHEMA,
+    )
+    rels = spark.createDataFrame(
+        [
+            (1, "d", 1, TS, 1, "u", 1, [("way", 102, "Inner"), ("way", 101, ""), ("way", 103, "outer"), ("way", 100, "outer")],
+             tags(type="multipolygon", landuse="forest")),
+            (2, "d", 1, TS, 1, "u", 1, [("way", 104, "outer"), ("node", 1, "admin_centre")],
+             tags(type="boundary", boundary="administrative", admin_level="4")),
+        ],
+        REL_SCHEMA,
+    )
+    polygons, lines = build_multipolygons(rels, ways, nodes)
+    poly = polygons.collect()
+    assert [p.osm_id for p in poly] == [-1] and poly[0].landuse == "forest"
+    gtype, rings = parse_wkb(poly[0].way)
+    assert gtype == 6
+    by_part = {}
+    for part, ring, _dim, _xy in rings:
+        by_part.setdefault(part, []).append(ring)
+    assert sorted(len(v) for v in by_part.values()) == [1, 2]
+    # Mercator areas: the 4x4 square less the 1x1 hole, plus the 1x1 square.
+    from helpers import to_mercator
+
+    def merc_area(coords):
+        xy = [to_mercator(x, y) for x, y in coords]
+        return abs(sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(xy, xy[1:] + xy[:1]))) / 2
+
+    want = merc_area([(0, 0), (4, 0), (4, 4), (0, 4)]) - merc_area([(1, 1), (2, 1), (2, 2), (1, 2)]) + merc_area(
+        [(10, 10), (11, 10), (11, 11), (10, 11)]
+    )
+    assert poly[0].way_area == pytest.approx(want, rel=1e-9)
+    line = lines.collect()
+    assert [r.osm_id for r in line] == [-2] and parse_wkb(line[0].way)[0] == 5
