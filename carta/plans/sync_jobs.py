@@ -303,3 +303,11 @@ def build_multipolygons(spark: SparkSession, root: str) -> DataFrame:
 
     nodes, ways, rels = scan_elements(spark, root)
     return build(rels, ways, nodes)[0]
+
+
+def build_route_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line features assembled from route relations."""
+    from carta.operators.multipolygons import build_route_lines as build
+
+    nodes, ways, rels = scan_elements(spark, root)
+    return build(rels, ways, nodes)

@@ -151,3 +151,23 @@ def test_multipolygon_rings_holes_and_open_boundaries(spark):
     assert poly[0].way_area == pytest.approx(want, rel=1e-9)
     line = lines.collect()
     assert [r.osm_id for r in line] == [-2] and parse_wkb(line[0].way)[0] == 5
+
+
+def test_route_relation_becomes_one_line(spark):
+    from carta.operators.multipolygons import build_route_lines
+
+    pts = {1: (0, 0), 2: (1, 0), 3: (2, 0), 4: (3, 1)}
+    nodes = spark.createDataFrame([(i, "d", 1, TS, 1, "u", 1, float(x), float(y), []) for i, (x, y) in pts.items()], NODE_SCHEMA)
+    ways = spark.createDataFrame(
+        [(200, "d", 1, TS, 1, "u", 1, [3, 2], []), (201, "d", 1, TS, 1, "u", 1, [1, 2], []), (202, "d", 1, TS, 1, "u", 1, [3, 4], [])],
+        WAY_SCHEMA,
+    )
+    rels = spark.createDataFrame(
+        [(5, "d", 1, TS, 1, "u", 1, [("way", 200, ""), ("way", 202, ""), ("way", 201, ""), ("way", 999, "")],
+          tags(type="route", route="road", ref="A1"))],
+        REL_SCHEMA,
+    )
+    out = build_route_lines(rels, ways, nodes).collect()
+    assert [(r.osm_id, r.route, r.ref) for r in out] == [(-5, "road", "A1")]
+    gtype, parts = parse_wkb(out[0].way)
+    assert gtype == 5 and len(parts) == 1 and len(parts[0][3]) == 4
