@@ -131,6 +131,23 @@ def distance_join(
     return keyed.join(d, ["gk1", "gk2"]).join(F.broadcast(attrs), "bid").drop("gk1", "gk2")
 
 
+def index_box(index: S.BoundaryIndex, margin: float = 0.0) -> tuple[float, float, float, float] | None:
+    """Lon/lat box around every indexed boundary cell, grown by ``margin`` (four scalars)."""
+    r = index.cells.agg(F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy")).first()
+    if r[0] is None:
+        return None
+    g = index.cell
+    return (r[0] * g - margin, r[2] * g - margin, (r[1] + 1) * g + margin, (r[3] + 1) * g + margin)
+
+
+def prune_to_box(df: DataFrame, box: tuple[float, float, float, float] | None) -> DataFrame:
+    """Keep rows whose stored box meets ``box`` (a filter Parquet can push down); no-op without box columns."""
+    if box is None or not {"xmin", "ymin", "xmax", "ymax"} <= set(df.columns):
+        return df
+    x0, y0, x1, y1 = box
+    return df.where((F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1))
+
+
 def union_datasets(rows: DataFrame, n_datasets: int) -> DataFrame:
     """With two or more datasets, rows equal in every column but ``dataset`` appear once."""
     if n_datasets >= 2:
@@ -171,9 +188,10 @@ def extract(
     selected = with_boundary_ids(selected)
     index = boundary_index(selected, cell)
     how = "semi" if mode == "documented" else "inner"
+    area = index_box(index, radius)
     for layer, df in layers.items():
         kind = layer_kind(layer)
-        kept = filter_tags(df, kind, tagset, mode)
+        kept = filter_tags(prune_to_box(df, area), kind, tagset, mode)
         if radius > 0:
             rows = distance_join(kept, kind, selected, index, radius).select(*kept.columns)
             if how == "semi":

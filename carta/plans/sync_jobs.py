@@ -145,8 +145,12 @@ def sync_mirror(
     )
 
 
-def write_mirror_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Persist the six mirror tables partitioned by dataset; rows written per (table, dataset)."""
+def write_mirror_job(spark: SparkSession, root: str, out: str | None = None, boxes: bool = False) -> DataFrame:
+    """Persist the six mirror tables partitioned by dataset; rows written per (table, dataset).
+
+    With ``boxes`` the layers also carry lon/lat box columns and are laid out
+    spatially, so later single extracts prune files and row groups by box.
+    """
     nodes, ways, rels = scan_elements(spark, root)
     layers = scan_layers(spark, root)
     tables = {
@@ -157,7 +161,7 @@ def write_mirror_job(spark: SparkSession, root: str, out: str | None = None) ->
         "map_lines": layers["line"],
         "map_polygons": layers["polygon"],
     }
-    return write_mirror(spark, tables, out or run_dir(spark, "mirror-copy"))
+    return write_mirror(spark, tables, out or run_dir(spark, "mirror-copy"), boxes=boxes)
 
 
 # DuckDB statements of what these jobs return, over views named after the tables.

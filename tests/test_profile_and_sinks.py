@@ -96,3 +96,22 @@ def test_write_extracts_one_output_per_extract_and_layer(spark, data_dir, scratc
         assert m.n_features == expected.get((m.layer, m.stem), 0)
     for m in [m for m in manifest if m.n_features][:3] + [m for m in manifest if not m.n_features][:1]:
         assert spark.read.parquet(f"{scratch}/{m.path}").count() == m.n_features
+
+
+def test_boxed_mirror_prunes_and_extracts_alike(spark, data_dir, scratch):
+    from carta.functions.tagsets import preset
+    from carta.operators import extract as X
+
+    root = str(data_dir / "sf0.01")
+    sync_jobs.write_mirror_job(spark, root, out=scratch, boxes=True).collect()
+    plain = {k: spatial_jobs.scan_layer(spark, root, k) for k in ("point", "line", "polygon")}
+    boxed = {k: spark.read.parquet(f"{scratch}/map_{k}s.parquet") for k in ("point", "line", "polygon")}
+    bounds = spatial_jobs.boundaries(spark, root)
+    cols = ["osm_id", "highway", "way"]
+    a = X.stack(X.extract(plain, bounds, "country", "Caldoria", tagset=preset("roads"), n_datasets=3), cols)
+    b = X.stack(X.extract(boxed, bounds, "country", "Caldoria", tagset=preset("roads"), n_datasets=3), cols)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    area = X.index_box(X.boundary_index(X.with_boundary_ids(bounds.where("level = 'country' AND name = 'Caldoria'"))))
+    plan = X.prune_to_box(boxed["line"], area)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "xmax" in plan.split("PushedFilters")[1][:400]
