@@ -6,7 +6,7 @@ column is pushed into the Parquet scan.
 
 Two combination modes exist for a whole tag set:
 
-* ``reference`` (default): the four blocks are chained in the order presence
+* ``established`` (default): the four blocks are chained in the order presence
   includes, value includes, presence excludes, value excludes, as
   ``P OR V AND NOT XP AND NOT XV`` with AND binding tighter.  So when both include
   kinds are given the exclusions only reach value matches, and a value exclusion
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from carta.functions.tagsets import TagSet, ValueRule
 from carta.schema import filterable_tags, tag_column
 
-MODES = ("reference", "documented")
+MODES = ("established", "documented")
 
 
 def _or(cols: list[Column]) -> Column:
@@ -113,8 +113,8 @@ def exclude_by_presence(df: DataFrame, layer: str, tags) -> Column:
     return F.lit(True) if block is None else ~block
 
 
-def exclude_by_value(df: DataFrame, layer: str, rules, mode: str = "reference") -> Column:
-    """NOT of the value rule.  In reference mode an absent tag gives NULL."""
+def exclude_by_value(df: DataFrame, layer: str, rules, mode: str = "established") -> Column:
+    """NOT of the value rule.  In established mode an absent tag gives NULL."""
     rules = [r if isinstance(r, ValueRule) else ValueRule(r[0], tuple(r[1])) for r in rules]
     block = value_block(df, layer, rules)
     if block is None:
@@ -124,7 +124,7 @@ def exclude_by_value(df: DataFrame, layer: str, rules, mode: str = "reference")
     return ~block
 
 
-def tag_filter(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "reference") -> Column:
+def tag_filter(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "established") -> Column:
     """One boolean Column applying a whole tag set to a layer."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -135,7 +135,7 @@ def tag_filter(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "re
     xp = presence_block(df, layer, tagset.exclude_presence) if tagset.exclude_presence else None
     xv = value_block(df, layer, tagset.exclude_value) if tagset.exclude_value else None
 
-    if mode == "reference":
+    if mode == "established":
         # Chain in block order: includes join with OR, exclusions with AND NOT;
         # AND binds tighter, so exclusions attach to the last include block.
         groups: list[list[Column]] = []
@@ -164,7 +164,7 @@ def tag_filter(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "re
     return _and(parts) if parts else F.lit(True)
 
 
-def filter_tags(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "reference") -> DataFrame:
+def filter_tags(df: DataFrame, layer: str, tagset: TagSet | None, mode: str = "established") -> DataFrame:
     """Rows of a layer kept by a tag set; repeats kept, columns unchanged."""
     if tagset is None:
         return df

@@ -20,7 +20,7 @@ from carta.operators.boundaries import select_boundary, select_province
 from carta.schema import PLURAL, layer_kind
 
 # Default extract semantics keep the rows as the per-dataset union produces them.
-MODES = ("reference", "documented")
+MODES = ("established", "documented")
 
 
 def boundary_attributes(bounds: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def extract(
     radius: float = 0.0,
     tagset: TagSet | None = None,
     n_datasets: int = 1,
-    mode: str = "reference",
+    mode: str = "established",
     cell: float = S.DEFAULT_CELL,
 ) -> dict[str, DataFrame]:
     """The extract of each layer: rows keyed by plural layer name.

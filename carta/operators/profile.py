@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carta.schema import layer_kind, profiled_tags
 
-MODES = ("reference", "documented")
+MODES = ("established", "documented")
 
 
 def unpivot_tags(df: DataFrame, layer: str, tags: list[str] | None = None) -> DataFrame:
@@ -50,15 +50,15 @@ def tag_value_counts(cells: DataFrame, threshold: int = 1) -> DataFrame:
     return counts.where(F.col("n") >= F.lit(threshold))
 
 
-def tag_catalogue(cells: DataFrame, threshold: int = 10, mode: str = "reference") -> DataFrame:
+def tag_catalogue(cells: DataFrame, threshold: int = 10, mode: str = "established") -> DataFrame:
     """Merge per-dataset counts into one (layer, tag, value, n) catalogue.
 
-    ``reference``: listed when any single dataset reaches the threshold; n is the
+    ``established``: listed when any single dataset reaches the threshold; n is the
     largest such count.  ``documented``: the threshold applies to the sum.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    if mode == "reference":
+    if mode == "established":
         return (
             tag_value_counts(cells, threshold)
             .groupBy("layer", "tag", "value")

@@ -101,10 +101,10 @@ def build_roads(lines: DataFrame) -> DataFrame:
     return lines.where(F.coalesce(cond, F.lit(False)))
 
 
-def thin_features(df: DataFrame, mode: str = "reference") -> DataFrame:
+def thin_features(df: DataFrame, mode: str = "established") -> DataFrame:
     """Drop ``poi`` and reduce culvert, lock, intermittent and toll to booleans.
 
-    ``reference`` mode: a missing intermittent or toll becomes true (its NULL
+    ``established`` mode: a missing intermittent or toll becomes true (its NULL
     comparison never matched); ``documented`` mode keeps it NULL.
     """
     out = df.drop("poi")

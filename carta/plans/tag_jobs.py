@@ -53,7 +53,7 @@ def exclude_by_value(
 
 
 def filter_tags(
-    spark: SparkSession, root: str, layer: str = "map_lines", tagset: TagSet | None = None, mode: str = "reference"
+    spark: SparkSession, root: str, layer: str = "map_lines", tagset: TagSet | None = None, mode: str = "established"
 ) -> DataFrame:
     df = scan_layer(spark, root, layer)
     tagset = tagset if tagset is not None else preset("roads")
@@ -65,7 +65,7 @@ def filter_tags_documented(spark: SparkSession, root: str, layer: str = "map_lin
 
 
 def preset_on_layers(
-    spark: SparkSession, root: str, name: str, columns: list[str], mode: str = "reference"
+    spark: SparkSession, root: str, name: str, columns: list[str], mode: str = "established"
 ) -> DataFrame:
     """A shipped tag set applied to all three layers, with a plural layer label."""
     tagset = preset(name)

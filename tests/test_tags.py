@@ -16,7 +16,7 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-# (highway, railway, disused, surface) -> roads and mainroads results, reference / documented mode.
+# (highway, railway, disused, surface) -> roads and mainroads results, established / documented mode.
 TRUTH = [
     (("primary", None, None, None), (True, True), (False, True)),
     (("primary", None, "no", None), (True, True), (True, True)),
@@ -29,11 +29,11 @@ TRUTH = [
 ]
 
 
-@pytest.mark.parametrize("mode", ["reference", "documented"])
+@pytest.mark.parametrize("mode", ["established", "documented"])
 def test_roads_and_mainroads_truth_table(spark, mode):
     rows = [(i, *vals, None) for i, (vals, _r, _m) in enumerate(TRUTH)]
     df = _lines(spark, rows)
-    k = 0 if mode == "reference" else 1
+    k = 0 if mode == "established" else 1
     for name, col in (("roads", 1), ("mainroads", 2)):
         got = {r.osm_id for r in T.filter_tags(df, "line", preset(name), mode).collect()}
         want = {i for i, case in enumerate(TRUTH) if case[col][k]}
