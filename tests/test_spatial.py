@@ -163,3 +163,49 @@ def test_agrees_with_jts_on_a_lattice(spark, seed):
         assert (i in got) == bool(g.intersects(b)), (kind, g.toText())
         if kind == "polygon" and i in got:
             assert got[i][1] == (not g.touches(b)), (kind, g.toText())
+
+
+def test_metres_buffer_agrees_with_sampled_haversine(spark, data_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from carta.functions.wkb import mercator_to_lonlat, parse_wkb
+    from carta.plans import spatial_jobs
+
+    root = str(data_dir / "sf0.001")
+    radius = 5000.0
+    got = {
+        (r.osm_id, r.dataset, r.country)
+        for r in spatial_jobs.spatial_join_buffered_metres(spark, root, radius).where("layer = 'points'").collect()
+    }
+    reader = _jts(spark)
+    wktr = spark._jvm.org.locationtech.jts.io.WKTReader()
+    countries = pq.read_table(f"{root}/country_bounds.parquet").to_pylist()
+    outlines = []
+    for c in countries:
+        _, rings = parse_wkb(c["the_geom"])
+        dense = []
+        for *_ids, xy in rings:
+            for (x1, y1), (x2, y2) in zip(xy[:-1], xy[1:]):
+                t = np.linspace(0.0, 1.0, 100)
+                dense.append(np.column_stack([x1 + t * (x2 - x1), y1 + t * (y2 - y1)]))
+        outlines.append((c["name"], reader.read(c["the_geom"]), np.radians(np.vstack(dense))))
+    points = pq.read_table(f"{root}/map_points.parquet", columns=["osm_id", "dataset", "way"]).to_pylist()
+    checked = 0
+    for p in points:
+        _, rings = parse_wkb(p["way"])
+        lon, lat = mercator_to_lonlat(*rings[0][3][0])
+        pt = wktr.read(f"POINT ({lon!r} {lat!r})")
+        for name, geom, dense in outlines:
+            if geom.intersects(pt):
+                d = 0.0
+            else:
+                dl = dense[:, 1] - np.radians(lat)
+                dn = dense[:, 0] - np.radians(lon)
+                a = np.sin(dl / 2) ** 2 + np.cos(np.radians(lat)) * np.cos(dense[:, 1]) * np.sin(dn / 2) ** 2
+                d = float(np.min(2 * 6371008.8 * np.arcsin(np.sqrt(a))))
+            if abs(d - radius) < 0.005 * radius:
+                continue
+            checked += 1
+            assert ((p["osm_id"], p["dataset"], name) in got) == (d <= radius), (p["osm_id"], name, d)
+    assert checked > 0
