@@ -244,3 +244,8 @@ def stack_layers(spark: SparkSession, root: str) -> DataFrame:
         parts.append(df.withColumn("way", geom).withColumn("layer", F.lit(PLURAL[kind])))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.distinct()
+
+
+def write_province_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every province's extract, written in a folder per country, with its manifest."""
+    return write_extracts_job(spark, root, "province", out)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carta.sinks.paths import exists, rename
+from carta.sinks.paths import exists, remove_staging, rename
 
 
 def _relative_path(folder, stem: str, layer: str) -> str:
@@ -63,4 +63,5 @@ def write_extracts(spark: SparkSession, rows: dict[str, DataFrame], extracts: Da
             else:
                 spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(target)
             manifest.append((stem, layer, rel, int(counts.get(key, 0))))
+        remove_staging(spark, staging)
     return spark.createDataFrame(manifest, "stem string, layer string, path string, n_features bigint")

@@ -68,3 +68,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise RuntimeError(f"could not rename {src} to {dst}")
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created, once its contents are published."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
