@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carta.llm import decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules, sentencepiece_codec, token_files, url_filter
+from carta.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    sentencepiece_codec,
+    token_files,
+    url_filter,
+)
 from carta.sinks.paths import run_dir
 
 URL_RULES = {
@@ -76,3 +87,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.find(table(spark, root, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_passages.find(table(spark, root, "documents")).drop("kept")
