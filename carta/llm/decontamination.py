@@ -24,33 +24,36 @@ from pyspark.sql import functions as F
 from carta.llm.native_text import let, upto, words
 
 WINDOW, GRAM = 13, 5
+#: Bits of a fingerprint for its place in the text, more than a text can have words; the others are its hash's.
+PLACE = 28
 #: A document is contaminated if at least one word in this many is hit.
 SHARE = 20
 #: Benchmark fingerprints up to this many rows (of 32 bytes) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def _grams(hashes: Column, count: Column, size: int) -> Column:
-    """Each ``size``-word hash with its place."""
-    return F.transform(upto(F.lit(0), count - size), lambda i: F.struct(F.xxhash64(F.slice(hashes, i + 1, size)).alias("gram"), i.alias("at")))
+def _print(words_: Column) -> Column:
+    """The upper part of a fingerprint: as many bits of the words' hash as ``PLACE`` leaves."""
+    return F.shiftleft(F.xxhash64(words_), PLACE)
 
 
 def _fingerprints(hashes: Column, count: Column, length: int) -> Column:
     """The least gram of every window, once, with the hashes of the words that its windows span."""
     size = min(GRAM, length)
     reach = length - size
+    grams = F.transform(upto(F.lit(0), count - size), lambda i: _print(F.slice(hashes, i + 1, size)).bitwiseOR(i))
 
-    def choose(grams: Column) -> Column:
-        least = F.transform(upto(F.lit(0), count - length), lambda i: F.array_min(F.slice(grams, i + 1, reach + 1)))
-        return let(least, lambda all_: F.filter(all_, lambda m, i: (i == 0) | (m["at"] != F.get(all_, i - 1)["at"])))
+    def choose(all_: Column) -> Column:
+        return F.array_distinct(F.transform(upto(F.lit(0), count - length), lambda i: F.array_min(F.slice(all_, i + 1, reach + 1))))
 
-    def spread(m: Column) -> Column:
-        first = F.greatest(m["at"] - reach, F.lit(0))
+    def spread(least: Column) -> Column:
+        at = least.bitwiseAND((1 << PLACE) - 1).cast("int")
+        first = F.greatest(at - reach, F.lit(0))
         return F.struct(
-            F.lit(length).alias("length"), m["gram"].alias("gram"), first.alias("first"), F.slice(hashes, first + 1, m["at"] + length - first).alias("around")
+            F.lit(length).alias("length"), F.shiftright(least, PLACE).alias("gram"), first.alias("first"), F.slice(hashes, first + 1, at + length - first).alias("around")
         )
 
-    return F.transform(let(_grams(hashes, count, size), choose), spread)
+    return F.transform(let(grams, choose), spread)
 
 
 def _hashes(text: Column) -> Column:
@@ -66,8 +69,8 @@ def benchmark_windows(items: DataFrame, item_id: str = "item_id", text: str = "t
 
         def of(i: Column) -> Column:
             window = F.slice("h", i + 1, length)
-            least = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(length - size + 1)), lambda j: F.xxhash64(F.slice(window, j, size))))
-            return F.struct(F.lit(length).alias("length"), least.alias("gram"), F.xxhash64(window).alias("window"))
+            least = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(length - size + 1)), lambda j: _print(F.slice(window, j, size))))
+            return F.struct(F.lit(length).alias("length"), F.shiftright(least, PLACE).alias("gram"), F.xxhash64(window).alias("window"))
 
         return F.transform(upto(F.lit(0), F.col("n") - length), of)
 

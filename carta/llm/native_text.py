@@ -13,7 +13,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, null as empty; other letters stay, unlike with ``lower``."""
-    return F.translate(F.coalesce(text.cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)  # faster where all is ASCII
 
 
 def words(text: Column) -> Column:
