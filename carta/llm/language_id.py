@@ -46,7 +46,8 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     for at in range(0, len(text), PART):
         part = letters[np.frombuffer(text[max(0, at - 2) : at + PART].encode("utf-32-le", "surrogatepass"), np.uint32)]
         blank = np.r_[part == 32, True]
-        part = np.r_[32, part[~(blank[:-1] & np.r_[True, blank[:-2]])], 32].astype(np.int64)
+        part = part[~(blank[:-1] & np.r_[True, blank[:-2]])]
+        part = np.r_[32, part[: len(part) - (part[-1:] == 32).sum()], 32].astype(np.int64)
         two = part[:-1] << 21 | part[1:]
         three = two[:-1] << 21 | part[2:]
         found = np.sort(np.concatenate([part[part != 32], two, three[part[1:-1] != 32]]))

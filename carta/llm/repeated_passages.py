@@ -13,7 +13,8 @@ once a batch.  Answers are lists of places, resolved to documents batch by batch
 
 Windows are compared by 64-bit hashes.  Words are runs of anything but ASCII white
 space, unchanged.  Null and empty texts have none.  Repeated rows (same id and text)
-count as one document, and each keeps its row.
+count as one document, and each keeps its row.  Rows without an id have no place in
+the order: they lose nothing, and nothing is removed because of them.
 """
 
 from __future__ import annotations
@@ -178,6 +179,12 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     later = windows.join(first, "window").filter(place > F.col("first")).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))  # no more than the document's words
     changed = near.select("doc_id", "text").join(later, "doc_id").mapInArrow(_remove, "doc_id long, n_removed long, kept string")
-    return judged.join(changed, "doc_id", "left").select(
+    found = judged.join(changed, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept", F.coalesce(F.sha2(F.col("kept").cast("binary"), 256), "sha256").alias("kept_sha256")
     )
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    unnamed = texts.filter("doc_id IS NULL").select("doc_id", words.alias("words"))
+    digest = F.sha2(F.array_join("words", " ").cast("binary"), 256)
+    return found.unionByName(
+        unnamed.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit(None).cast("string").alias("kept"), digest.alias("kept_sha256"))
+    )

@@ -15,6 +15,7 @@ document begins at its shard's base plus the previous end.
 A shard is written under a name of its own for each attempt and then renamed, so
 that a lost executor or a repeated task leaves whole files only.  Null texts are
 empty; each document still gets its end id.  Repeated ids keep all their rows.
+Documents without an id come first, and are read back without one.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from carta.llm.word_memo import WordMemo, text_lists
 
 #: Byte-level BPE always cuts before a single space between two other characters.
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
+#: Stands in the index for a missing document id.
+_NO_ID = np.iinfo(np.int64).min
 
 
 @lru_cache(maxsize=2)
@@ -84,7 +87,7 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, do
                     ids, offsets = memo.ids(_CUTS.split(t) if t else [] for t in texts)
                     ids_file.write(np.insert(ids, offsets[1:], end_id).astype(width).tobytes())
                     ends = n_tokens + offsets[1:] + np.arange(1, len(texts) + 1)
-                    index.write(np.stack([batch.column(0).slice(at, len(texts)).to_numpy(), ends], axis=1).astype("<i8").tobytes())
+                    index.write(np.stack([batch.column(0).slice(at, len(texts)).fill_null(_NO_ID).to_numpy(), ends], axis=1).astype("<i8").tobytes())
                     n_docs, n_tokens, at = n_docs + len(texts), int(ends[-1]), at + len(texts)
         for kind in ("bin", "idx"):
             store.move(f"{path}/{own}.{kind}", f"{path}/{number:05}.{kind}")
@@ -119,7 +122,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                     doc, ends = index[a : a + 4096].T
                     starts = np.r_[index[a - 1, 1] if a else 0, ends[:-1]]
                     sums = [zlib.crc32(ids[s:e].astype("<u4").tobytes()) for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-                    yield pa.RecordBatch.from_pydict({"doc_id": doc, "start": base + starts, "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64())})
+                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc, mask=doc == _NO_ID), "start": base + starts, "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64())})
 
     listed = spark.createDataFrame(shards, "shard long, base long").repartition(max(1, len(shards)))
     return listed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
