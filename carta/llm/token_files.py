@@ -27,6 +27,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,19 @@ from carta.llm.word_memo import WordMemo, text_lists
 
 #: Byte-level BPE always cuts before a single space between two other characters.
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
+#: White space other than blanks and line ends, and the mark that ``_words`` uses.
+_RARE = re.compile("[\0\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Stands in the index for a missing document id.
 _NO_ID = np.iinfo(np.int64).min
 
 
+def _words(text: str) -> list[str]:
+    """The text cut where the tokenizer cuts too; plain string work where all blanks stand alone."""
+    if "  " in text or "\n " in text or " \n" in text or text[:1] == " " or text[-1:] == " " or _RARE.search(text):
+        return _CUTS.split(text) if text else []
+    return text.replace(" ", "\0 ").split("\0") if text else []
+
+
 @lru_cache(maxsize=2)
 def tokenizer(file: str) -> tuple[WordMemo, int]:
     """The memo over a byte-level BPE tokenizer file, and the size of its vocabulary."""
@@ -54,7 +64,7 @@ def tokenizer(file: str) -> tuple[WordMemo, int]:
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int32), np.cumsum([len(ids) for ids in found])
+        return np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([len(ids) for ids in found])
 
     return WordMemo(encode), library.get_vocab_size()
 
@@ -84,7 +94,7 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, do
             for batch in batches:
                 at = 0
                 for texts in text_lists(batch.column(1)):
-                    ids, offsets = memo.ids(_CUTS.split(t) if t else [] for t in texts)
+                    ids, offsets = memo.ids(map(_words, texts))
                     ids_file.write(np.insert(ids, offsets[1:], end_id).astype(width).tobytes())
                     ends = n_tokens + offsets[1:] + np.arange(1, len(texts) + 1)
                     index.write(np.stack([batch.column(0).slice(at, len(texts)).fill_null(_NO_ID).to_numpy(), ends], axis=1).astype("<i8").tobytes())
