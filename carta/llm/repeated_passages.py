@@ -5,6 +5,7 @@ the runs of ``BLOCK`` words at every place.  ``WINDOW`` words hold a whole block
 wherever they start, so a window that occurs twice is hit at both places.  Only words
 around hits are looked at again: their windows are compared whole, and each one that
 isn't the first of its kind, by document id and place, has its words removed.
+Documents with the words of an earlier one lose all of them without that.
 
 Probes travel in arrays of 64-bit numbers, one for each batch of texts and bucket of
 hashes, with the place in the batch.  Runs that repeat within a batch are hits at once,
@@ -27,10 +28,10 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carta.llm.word_hashes import run_hashes, word_hashes
+from carta.llm.word_hashes import mix, run_hashes, word_hashes
 from carta.llm.word_memo import text_lists
 from carta.sinks.paths import run_dir
 
@@ -127,23 +128,52 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows around the hits of each text."""
+    """The windows around the hits of each text.
+
+    Of equal windows in one list of texts only the first has to meet those elsewhere
+    (``run`` 0).  The others start later for sure, and go out as runs of ``run`` places.
+    """
     for batch in batches:
-        for doc, text, spots in zip(*(batch.column(k) for k in range(3)), strict=True):
-            hashes = run_hashes(word_hashes(text.as_py()), WINDOW)
-            near = (np.frombuffer(spots.as_py(), "<i8")[:, None] - np.arange(WINDOW - BLOCK + 1)).ravel()
-            near = np.unique(near[(near >= 0) & (near < len(hashes))])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[near].view(np.int64)), pa.array(np.full(len(near), doc.as_py())), pa.array(near)], ["window", "doc_id", "start"])
+        at = 0
+        for texts in text_lists(batch.column(1), 4_000_000):
+            window, doc, start = [], [], []
+            own = batch.slice(at, len(texts))
+            for text, name, spots in zip(texts, own.column(0).to_pylist(), own.column(2), strict=True):
+                hashes = run_hashes(word_hashes(text), WINDOW)
+                near = (np.frombuffer(spots.as_py(), "<i8")[:, None] - np.arange(WINDOW - BLOCK + 1)).ravel()
+                near = np.unique(near[(near >= 0) & (near < len(hashes))])
+                window.append(hashes[near])
+                doc.append(np.full(len(near), name))
+                start.append(near)
+            window, doc, start = map(np.concatenate, (window, doc, start))
+            order = np.lexsort((start, doc, window))
+            later = np.zeros(len(order), bool)
+            later[order[1:]] = window[order[1:]] == window[order[:-1]]
+            place = np.flatnonzero(later)
+            place = place[np.lexsort((start[place], doc[place]))]
+            fresh = np.flatnonzero(np.r_[True, (doc[place[1:]] != doc[place[:-1]]) | (start[place[1:]] != start[place[:-1]] + 1)][: len(place)])
+            run, first = np.diff(np.r_[fresh, len(place)]), place[fresh]
+            key = mix(mix(doc[first].astype(np.uint64)) ^ start[first].astype(np.uint64))  # spreads the runs
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.r_[window[~later], key].view(np.int64)),
+                    pa.array(np.r_[doc[~later], doc[first]]),
+                    pa.array(np.r_[start[~later], start[first]], pa.int32()),
+                    pa.array(np.r_[np.zeros((~later).sum(), np.int64), run], pa.int32()),
+                ],
+                ["window", "doc_id", "start", "run"],
+            )
+            at += len(texts)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the words of the windows that start at the given places."""
+    """Drop the words of the windows that start in the given runs of places."""
     for batch in batches:
         removed, kept = [], []
         for text, starts in zip(batch.column(1), batch.column(2), strict=True):
             words = np.array(text.as_py().encode("utf-8", "replace").split(), object)
-            start = starts.values.to_numpy()
-            ends = np.bincount(start, minlength=len(words) + 1) - np.bincount(start + WINDOW, minlength=len(words) + 1)
+            start, run = (starts.values.field(k).to_numpy() for k in (0, 1))
+            ends = np.bincount(start, minlength=len(words) + 1) - np.bincount(start + run - 1 + WINDOW, minlength=len(words) + 1)
             gone = np.cumsum(ends)[: len(words)] > 0
             removed.append(int(gone.sum()))
             kept.append(b" ".join(words[~gone].tolist()).decode("utf-8"))
@@ -172,15 +202,21 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     by_batch = answers.select("batch", "kind", "data").repartition("batch").sortWithinPartitions("batch", "kind")
     judged = stored(by_batch.mapInArrow(_resolve, "doc_id long, n_words long, sha256 string, spots binary"), "documents")
 
-    hit = judged.filter("spots IS NOT NULL").select("doc_id", "spots").dropDuplicates(["doc_id"])
+    # Of documents with the same words, the later ones lose all, as long as they hold a window.
+    hit = judged.filter(F.col("spots").isNotNull() & (F.col("n_words") >= WINDOW))
+    same = hit.groupBy("sha256").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").drop("most")
+    judged = judged.join(same, "sha256", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("least"), F.lit(False)))
+    hit = judged.filter(F.col("spots").isNotNull() & (F.col("n_words") >= WINDOW) & ~F.col("copy")).select("doc_id", "spots").dropDuplicates(["doc_id"])
     near = stored(texts.join(hit, "doc_id").select("doc_id", "text", "spots").dropDuplicates(["doc_id"]), "texts")
-    windows = near.mapInArrow(_windows, "window long, doc_id long, start long")
-    place = F.struct("doc_id", "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = windows.join(first, "window").filter(place > F.col("first")).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))  # no more than the document's words
+    windows = near.mapInArrow(_windows, "window long, doc_id long, start int, run int")
+    number = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "start"))
+    later = windows.withColumn("number", number).filter("number > 1 OR run > 0")
+    later = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", F.greatest("run", F.lit(1)).alias("run"))).alias("starts"))  # no more than the document's words
     changed = near.select("doc_id", "text").join(later, "doc_id").mapInArrow(_remove, "doc_id long, n_removed long, kept string")
-    found = judged.join(changed, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept", F.coalesce(F.sha2(F.col("kept").cast("binary"), 256), "sha256").alias("kept_sha256")
+    kept = F.when(F.col("copy"), "").otherwise(F.col("kept"))
+    removed = F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0)))
+    found = judged.join(changed, "doc_id", "left").withColumn("kept", kept).select(
+        "doc_id", "n_words", removed.alias("n_removed"), "kept", F.coalesce(F.sha2(F.col("kept").cast("binary"), 256), "sha256").alias("kept_sha256")
     )
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     unnamed = texts.filter("doc_id IS NULL").select("doc_id", words.alias("words"))
