@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carta.functions.tags import like_pattern
@@ -122,6 +122,22 @@ def resolve_geographies(geographies: DataFrame, bounds: DataFrame, level: str) -
     return geographies.join(F.broadcast(b), cond, "inner")
 
 
+def one_per_output(geographies: DataFrame, bounds: DataFrame, level: str) -> DataFrame:
+    """One geography for each extract name; names that select the same boundaries share an extract.
+
+    Raises ``ValueError`` if different boundaries would go to one extract, or if a
+    name leaves nothing to call its extract by.
+    """
+    chosen = F.sort_array(F.collect_set(F.xxhash64("b_name", "b_country", "the_geom"))).alias("chosen")
+    picked = resolve_geographies(geographies, bounds, level).groupBy("folder", "stem", "name", "country").agg(chosen)
+    outputs = picked.groupBy("folder", "stem").agg(F.count_distinct("chosen").alias("n"), F.sort_array(F.collect_set("name")).alias("names"))
+    clashes = [r["names"] for r in outputs.where("n > 1 OR coalesce(stem, '') = ''").collect()]  # geographies only
+    if clashes:
+        raise ValueError(f"no extract name of their own: {clashes}")
+    first = Window.partitionBy("folder", "stem").orderBy("name", "country")
+    return geographies.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1).drop("_k")
+
+
 def normalize_boundary(bounds: DataFrame, keep: list[str]) -> DataFrame:
     """Area (square degrees, holes subtracted) and lon/lat box of each polygonal boundary.
 

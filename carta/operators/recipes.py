@@ -63,14 +63,14 @@ def _unlinked(c: Column) -> Column:
 
 
 def z_order_from_tags(tags: Column | str) -> Column:
-    """Draw order of an element from its tag list."""
+    """Draw order of an element from its tag list; null if its layer is too large for one."""
     layer = F.coalesce(whole_integer(tag_value(tags, "layer")), F.lit(0))
     highway = tag_value(tags, "highway")
     rank = F.coalesce(_lookup(_unlinked(highway), HIGHWAY_Z_RANK), F.lit(0))
     railway = F.when(has_tag(tags, "railway"), 5).otherwise(0)
     bridge = F.when(tag_value(tags, "bridge").isin(*TRUTHY), 10).otherwise(0)
     tunnel = F.when(tag_value(tags, "tunnel").isin(*TRUTHY), -10).otherwise(0)
-    return (F.lit(10) * layer + rank + railway + bridge + tunnel).cast("int")
+    return (F.lit(10) * layer.cast("long") + rank + railway + bridge + tunnel).try_cast("int")
 
 
 def z_order(ways: DataFrame) -> DataFrame:

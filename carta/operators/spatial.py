@@ -24,8 +24,9 @@ higher-order functions evaluate the exact tests against the cell's edges:
 * a segment touches the outline if it comes within ``EPS`` of a cell edge,
   and crosses it properly if their interiors cross;
 * for polygons, a point just inside each edge midpoint tests for shared
-  interior, and a representative vertex of each boundary part is tested against
-  the polygon's own rings, which catches a boundary lying wholly inside it.
+  interior.  Where outlines only seem to touch, edges are cut where the boundary
+  meets them and each piece is tested so.  A point inside each boundary part is
+  tested against the polygon's own rings, which catches a boundary within it.
 
 Results are aggregated per (feature geometry, boundary) and joined back to the
 feature rows on a 96-bit geometry key, so repeated rows keep their
@@ -127,8 +128,9 @@ def explode_cells(df: DataFrame, g: float, margin: float | Column) -> DataFrame:
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     sx0, sx1 = F.least(x1, x2), F.greatest(x1, x2)
     out = df.withColumn("cx", F.explode(F.sequence(_floor_cell(sx0 - m, g), _floor_cell(sx1 + m, g))))
-    col_lo = F.greatest(sx0, F.col("cx") * F.lit(g))
-    col_hi = F.least(sx1, (F.col("cx") + 1) * F.lit(g))
+    # A point of the column may be near a part of the segment that lies up to a margin beside it.
+    col_lo = F.greatest(sx0, F.col("cx") * F.lit(g) - m)
+    col_hi = F.least(sx1, (F.col("cx") + 1) * F.lit(g) + m)
     vertical = F.abs(x2 - x1) <= F.lit(1e-15)
     slope = (y2 - y1) / F.when(vertical, F.lit(1.0)).otherwise(x2 - x1)
     ya = y1 + (F.least(F.greatest(col_lo, sx0), sx1) - x1) * slope
@@ -146,7 +148,7 @@ class BoundaryIndex:
     # One row per (cell, outline edge) of edge cells and one row per inside cell:
     # bid, bpart, cx, cy, state, rx, ry, ref_in, ex1, ey1, ex2, ey2
     cells: DataFrame
-    reps: DataFrame  # bid, bpart, px, py, cx, cy: one vertex per part
+    reps: DataFrame  # bid, bpart, px, py, cx, cy: one inner point per part
     n_edges: int
 
     def for_join(self) -> DataFrame:
@@ -224,8 +226,7 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
     cells = edge_rows.unionByName(inside_rows).cache()
 
     reps = (
-        rings.where(F.col("ring") == 0)
-        .select("bid", F.col("part").alias("bpart"), F.get(F.col("xs"), 0).alias("px"), F.get(F.col("ys"), 0).alias("py"))
+        _inner_points(rings.where(F.col("ring") == 0))
         .withColumn("cx", _floor_cell(F.col("px"), g))
         .withColumn("cy", _floor_cell(F.col("py"), g))
         .cache()
@@ -235,6 +236,24 @@ def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid",
     return BoundaryIndex(cell=g, cells=cells, reps=reps, n_edges=int(n_rows))
 
 
+def _inner_points(rings: DataFrame) -> DataFrame:
+    """bid, bpart, px, py: a point just inside the middle of each outer ring's longest edge."""
+
+    def span(values: Column, i: Column) -> Column:
+        return F.get(values, i) - F.get(values, i - 1)
+
+    xs, ys = F.col("xs"), F.col("ys")
+    edges = F.transform(F.sequence(F.lit(1), F.size(xs) - 1), lambda i: F.struct((span(xs, i) ** 2 + span(ys, i) ** 2).alias("len2"), i.alias("i")))
+    longest = rings.withColumn("_e", F.array_max(edges))
+    i = F.col("_e.i")
+    inward = F.signum("area") * F.lit(SAMPLE_OFFSET) / F.sqrt("_e.len2")
+    return longest.select(
+        "bid", F.col("part").alias("bpart"),
+        ((F.get(xs, i) + F.get(xs, i - 1)) / 2 - span(ys, i) * inward).alias("px"),
+        ((F.get(ys, i) + F.get(ys, i - 1)) / 2 + span(xs, i) * inward).alias("py"),
+    )
+
+
 def geometry_key(way: Column) -> list[Column]:
     """A 96-bit key of a WKB value: equal geometries share it, others practically never do."""
     return [F.xxhash64(way).alias("gk1"), F.hash(way).alias("gk2")]
@@ -466,17 +485,51 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) ->
     )
     if polygons:
         flags = flags.unionByName(_boundary_inside_polygons(decoded, index))
-    return flags.groupBy("gk1", "gk2", "bid").agg(F.max("hit").alias("hit"), F.max("strict").alias("strict")).where(
+    found = flags.groupBy("gk1", "gk2", "bid").agg(F.max("hit").alias("hit"), F.max("strict").alias("strict")).where(
         F.col("hit")
     )
+    return _with_edge_pieces(found, decoded, index) if polygons else found
+
+
+def _with_edge_pieces(found: DataFrame, decoded: DataFrame, index: BoundaryIndex) -> DataFrame:
+    """``found`` with ``strict`` also where an edge runs through the boundary by way of its corners.
+
+    Only pairs without shared interior so far are looked at.  Their edges are cut
+    where the outline meets them, and a point just inside each piece is tested.
+    """
+    found = found.persist()  # one short row for each geometry and boundary that meet
+    undecided = found.where(~F.col("strict")).select("gk1", "gk2").distinct()
+    segments = feature_segments(decoded.join(undecided, ["gk1", "gk2"], "left_semi"))
+    terms = _edge_terms(_candidates(segments, index, COVER_MARGIN), [("a", "x1", "y1"), ("b", "x2", "y2")])
+    key, edge = ["gk1", "gk2", "bid"], ["rid", "k", "x1", "y1", "x2", "y2", "left_in"]
+    eps2 = F.lit(P.EPS2)
+    cut = F.explode(F.array(F.when(F.col("d2_e1") <= eps2, F.col("t1")), F.when(F.col("d2_e2") <= eps2, F.col("t2"))))
+    cuts = terms.where((F.col("dim") == 2) & (F.col("state") == "edge") & (F.col("sd2") <= eps2)).select(*key, *edge, cut.alias("cut"))
+    cuts = cuts.where((F.col("cut") > 0) & (F.col("cut") < 1)).join(found.where(~F.col("strict")).select(*key), key, "left_semi")
+    pieces = cuts.groupBy(*key, *edge).agg(F.sort_array(F.collect_set("cut")).alias("cuts"))  # no more than the outline's corners on one edge
+    pieces = pieces.withColumn("cuts", F.concat(F.array(F.lit(0.0)), "cuts", F.array(F.lit(1.0))))
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    side = F.when(F.col("left_in"), F.lit(SAMPLE_OFFSET)).otherwise(F.lit(-SAMPLE_OFFSET)) / F.sqrt(dx * dx + dy * dy)
+
+    def inner_point(i: Column) -> Column:
+        at = (F.get("cuts", i) + F.get("cuts", i - 1)) / 2
+        x, y = F.col("x1") + at * dx - dy * side, F.col("y1") + at * dy + dx * side
+        return F.struct(F.lit(0).alias("dim"), F.lit(0).alias("ring"), F.array(x).alias("xs"), F.array(y).alias("ys"))
+
+    points = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), inner_point)
+    samples = pieces.select(*key, F.xxhash64(*key).alias("s1"), F.hash(*key).alias("s2"), F.struct(points.alias("rings")).alias("g"))
+    inside = match_features(samples.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False).where("strict")
+    inside = inside.select(F.col("gk1").alias("s1"), F.col("gk2").alias("s2"), "bid")
+    shared = samples.select(*key, "s1", "s2").distinct().join(inside, ["s1", "s2", "bid"], "left_semi").select(*key, F.lit(True).alias("_shared"))
+    return found.join(shared, key, "left").select(*key, "hit", (F.col("strict") | F.coalesce("_shared", F.lit(False))).alias("strict"))
 
 
 def _boundary_inside_polygons(decoded: DataFrame, index: BoundaryIndex) -> DataFrame:
-    """Flags for boundary parts whose representative vertex lies in or on a feature polygon.
+    """Flags for boundary parts whose representative point lies in or on a feature polygon.
 
     Works on the decoded feature rows directly (no regrouping): each polygon's
-    box is exploded to grid cells, met by the broadcast representative vertices,
-    and the vertex is tested against the polygon's own rings.
+    box is exploded to grid cells, met by the broadcast representative points,
+    and the point is tested against the polygon's own rings.
     """
     g = index.cell
     polys = with_bbox(

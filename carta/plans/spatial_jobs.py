@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from carta.functions.tagsets import preset
 from carta.functions.wkb import decode_mercator, force_collection as _force_collection
@@ -187,10 +186,7 @@ def batch_extract(spark: SparkSession, root: str, level: str = "country") -> dic
     """Every geography's extract at a level, as rows carrying stem and folder."""
     bounds = boundaries(spark, root)
     geos = B.extract_names(B.list_geographies(bounds, level), level)
-    # Names that slug alike would overwrite each other's files; keep the first.
-    w = Window.partitionBy("stem").orderBy("name", "country")
-    geos = geos.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
-    resolved = B.resolve_geographies(geos, bounds, level)
+    resolved = B.resolve_geographies(B.one_per_output(geos, bounds, level), bounds, level)
     layers = scan_layers(spark, root)
     return X.batch_extract(layers, resolved, n_datasets=count_datasets(layers))
 
@@ -236,12 +232,12 @@ FROM (SELECT DISTINCT name_1 AS name, name_0 AS country FROM province_bounds WHE
 def stack_layers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct union of the three layers in one wide table, geometry as a collection.
 
-    Columns a layer lacks are NULL; ``layer`` says where a row came from.
+    Columns a layer lacks are NULL; ``source_layer`` says where a row came from.
     """
     parts = []
     for kind, df in scan_layers(spark, root).items():
         geom, _n = _force_collection(F.col("way"))
-        parts.append(df.withColumn("way", geom).withColumn("layer", F.lit(PLURAL[kind])))
+        parts.append(df.withColumn("way", geom).withColumn("source_layer", F.lit(PLURAL[kind])))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.distinct()
 

@@ -25,6 +25,9 @@ def write_catalogue_csv(spark: SparkSession, wide: DataFrame, folder: str, layer
         .select(*[F.col(c) for c in tags])
         .write.option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .mode("errorifexists")
         .csv(staging)
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carta.sinks.paths import exists, remove_staging, rename
+from carta.sinks.paths import copy, exists, remove_staging, rename
 
 
 def _relative_path(folder, stem: str, layer: str) -> str:
@@ -32,7 +32,7 @@ def write_extracts(spark: SparkSession, rows: dict[str, DataFrame], extracts: Da
     layers are written too.  Returns (stem, layer, path, n_features).
     """
     # The extract list is boundary-sized metadata (one row per geography).
-    wanted = [(r["stem"], r["folder"]) for r in extracts.select("stem", "folder").distinct().collect() if r["stem"]]
+    wanted = [(r["stem"], r["folder"]) for r in extracts.select("stem", "folder").distinct().collect()]
     rels = [(_relative_path(f, s, layer),) for s, f in wanted for layer in rows]
     keys = {
         r["rel"]: r["k"]
@@ -45,12 +45,13 @@ def write_extracts(spark: SparkSession, rows: dict[str, DataFrame], extracts: Da
         ).otherwise(F.concat(F.col("stem"), F.lit("_" + layer)))
         staging = f"{root}/_staging_{layer}"
         keyed = df.withColumn("_out", _out_key(path_col)).drop("stem", "folder")
-        keyed.sortWithinPartitions("_out").write.mode("errorifexists").partitionBy("_out").parquet(staging)
+        keyed.hint("rebalance", "_out").sortWithinPartitions("_out").write.mode("errorifexists").partitionBy("_out").parquet(staging)
         counts = {
             r["_out"]: r["n"]
-            for r in spark.read.parquet(staging).groupBy("_out").agg(F.count(F.lit(1)).alias("n")).collect()
+            for r in spark.read.schema(keyed.schema).parquet(staging).groupBy("_out").agg(F.count(F.lit(1)).alias("n")).collect()
         }
-        empty_schema = keyed.drop("_out").schema
+        empty = f"{root}/_staging_empty_{layer}"
+        spark.createDataFrame([], keyed.drop("_out").schema).write.mode("errorifexists").parquet(empty)
         for stem, folder in wanted:
             rel = _relative_path(folder, stem, layer)
             key = keys[rel]
@@ -61,7 +62,8 @@ def write_extracts(spark: SparkSession, rows: dict[str, DataFrame], extracts: Da
             if key in counts:
                 rename(spark, src, target)
             else:
-                spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(target)
+                copy(spark, empty, target)
             manifest.append((stem, layer, rel, int(counts.get(key, 0))))
         remove_staging(spark, staging)
+        remove_staging(spark, empty)
     return spark.createDataFrame(manifest, "stem string, layer string, path string, n_features bigint")

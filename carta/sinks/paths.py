@@ -65,11 +65,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
+    if fs.exists(jdst):  # a rename would move the folder inside
+        raise FileExistsError(dst)
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a small folder to the new folder ``dst``."""
+    fs, jsrc = _fs(spark, src)
+    _, jdst = _fs(spark, dst)
+    fs.mkdirs(jdst.getParent())
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, jsrc, fs, jdst, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created, once its contents are published."""
     fs, jpath = _fs(spark, path)

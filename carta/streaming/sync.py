@@ -2,20 +2,26 @@
 
 The change feed is read with the file source (``readStream.parquet``), one or
 more change files per micro-batch.  ``foreachBatch`` applies each batch with the
-same operators as the nightly batch job (pending rows above the cursor, latest
-change per element, orphan pruning when due) and writes a complete new mirror
-version into its own folder.  Only when the version is complete is a commit
-marker for the batch id written; the marker names the version.
+same operators as the nightly batch job (latest change per element, orphan pruning
+when due) and writes a complete new mirror version into its own folder.  Only when
+the version is complete is a commit marker written; it names the version, the
+checkpoint and the batch id.
+
+Files may land in any order.  Rows count if they are above the cursor that the
+mirror had at the start, and each version keeps the latest change of every element
+changed so far (``applied_changes``), deletions included, so an older file that
+lands late neither overwrites nor revives anything.
 
 Exactly-once across stops and restarts comes from two places: the streaming
-checkpoint records which files each batch id read, and a batch id whose marker
-already exists is skipped when Spark replays it after a failure.  A version
+checkpoint records which files each batch id read, and a batch that has a marker
+for its checkpoint is skipped when Spark replays it after a failure.  A version
 folder without a marker is simply ignored, so a crash mid-write leaves the
 current mirror untouched.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +32,7 @@ from carta.sinks.mirror import write_table
 from carta.sinks.paths import _fs, run_dir
 from carta.sources.tables import read_table
 
-COMMITS = "_commits"
+COMMITS, APPLIED = "_commits", "applied_changes"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -51,8 +57,8 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def committed_versions(spark: SparkSession, out: str) -> dict[int, str]:
-    """Batch id → version folder for every committed batch."""
+def _markers(spark: SparkSession, out: str) -> dict[int, list[str]]:
+    """Version folder, checkpoint key and batch id of every commit, by its number."""
     fs, jdir = _fs(spark, f"{out}/{COMMITS}")
     if not fs.exists(jdir):
         return {}
@@ -60,10 +66,15 @@ def committed_versions(spark: SparkSession, out: str) -> dict[int, str]:
     for status in fs.listStatus(jdir):
         name = status.getPath().getName()
         if name.isdigit():
-            found[int(name)] = _read_text(spark, f"{out}/{COMMITS}/{name}")
+            found[int(name)] = _read_text(spark, f"{out}/{COMMITS}/{name}").split()
     return found
 
 
+def committed_versions(spark: SparkSession, out: str) -> dict[int, str]:
+    """The version folder of every commit, by its number."""
+    return {number: marker[0] for number, marker in _markers(spark, out).items()}
+
+
 def current_mirror(spark: SparkSession, base_root: str, out: str) -> str:
     """Folder of the newest committed mirror version, or the base mirror."""
     versions = committed_versions(spark, out)
@@ -71,19 +82,25 @@ def current_mirror(spark: SparkSession, base_root: str, out: str) -> str:
 
 
 def apply_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, base_root: str, out: str, clean_interval: int
+    spark: SparkSession, batch: DataFrame, batch_id: int, base_root: str, out: str, clean_interval: int, checkpoint: str
 ) -> None:
     """Apply one micro-batch of change rows and publish a new mirror version."""
-    marker = f"{out}/{COMMITS}/{batch_id}"
-    fs, jmarker = _fs(spark, marker)
-    if fs.exists(jmarker):
+    markers = _markers(spark, out)
+    own = [hashlib.sha256(checkpoint.encode()).hexdigest()[:16], str(batch_id)]
+    if any(marker[1:] == own for marker in markers.values()):
         return  # replay of a batch that was already applied
     current = current_mirror(spark, base_root, out)
     state = read_table(spark, current, "sync_state")
-    pending = C.pending_changes(batch, state)
-    version = f"v-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+    pending = C.pending_changes(batch, read_table(spark, base_root, "sync_state"))
+    number = max(markers, default=-1) + 1
+    version = f"v-{number:08d}-{uuid.uuid4().hex[:8]}"
     folder = f"{out}/{version}"
 
+    latest = C.latest_changes(pending)
+    if markers:
+        latest = C.latest_changes(latest.unionByName(read_table(spark, current, APPLIED)))
+    latest = spark.read.parquet(write_table(spark, latest, folder, APPLIED, partition_by=None))
+
     report = spark.read.parquet(
         write_table(spark, C.advance_cursor(pending, state, clean_interval), folder, "_sync_report", partition_by=None)
     )
@@ -92,7 +109,8 @@ def apply_batch(
         read_table(spark, current, "osm_ways"),
         read_table(spark, current, "osm_relations"),
     )
-    elements = C.apply_changes(elements, pending)
+    keys = ["dataset", "type", "id"]
+    elements = C.apply_changes(elements, latest.join(pending.select(*keys).distinct(), keys, "left_semi"))
     elements = C.prune_orphans(elements, report.where(F.col("cleanup_due")).select("dataset"))
     nodes, ways, rels = C.split_elements(elements)
     for name, df in (("osm_nodes", nodes), ("osm_ways", ways), ("osm_relations", rels)):
@@ -101,7 +119,7 @@ def apply_batch(
         "dataset", "last_seq", "applied_since_cleanup", F.current_timestamp().alias("updated_at")
     )
     write_table(spark, new_state, folder, "sync_state", partition_by=None)
-    _write_text(spark, marker, version)
+    _write_text(spark, f"{out}/{COMMITS}/{number}", " ".join([version, *own]))
 
 
 def _change_source(spark: SparkSession, changes_root: str, max_files: int) -> DataFrame:
@@ -110,7 +128,7 @@ def _change_source(spark: SparkSession, changes_root: str, max_files: int) -> Da
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(f"{changes_root.rstrip('/')}/osm_changes.parquet")
-    return reader.option("pathGlobFilter", "osm_changes*.parquet").parquet(changes_root)
+    return reader.option("pathGlobFilter", "osm_changes.parquet").parquet(changes_root)
 
 
 def start_sync_stream(
@@ -126,7 +144,7 @@ def start_sync_stream(
     """Start the catch-up stream; returns the StreamingQuery."""
     source = _change_source(spark, changes_root or base_root, max_files_per_trigger)
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: apply_batch(spark, df, batch_id, base_root, out, clean_interval)
+        lambda df, batch_id: apply_batch(spark, df, batch_id, base_root, out, clean_interval, checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -209,3 +210,51 @@ def test_metres_buffer_agrees_with_sampled_haversine(spark, data_dir):
             checked += 1
             assert ((p["osm_id"], p["dataset"], name) in got) == (d <= radius), (p["osm_id"], name, d)
     assert checked > 0
+
+
+def _triangle(rnd, size=6):
+    while True:
+        (ax, ay), (bx, by), (cx, cy) = corners = [(rnd.randint(0, size), rnd.randint(0, size)) for _ in range(3)]
+        if (bx - ax) * (cy - ay) != (by - ay) * (cx - ax):
+            return corners
+
+
+@pytest.mark.parametrize("cell", [0.7, 3.0])
+def test_slanted_polygons_with_shared_corners_agree_with_jts(spark, cell):
+    rnd, reader = random.Random(11), _jts(spark)
+    outlines = [box(1, 1, 5, 5), [(3, 0), (6, 3), (3, 6), (0, 3)], *(_triangle(rnd) for _ in range(5))]
+    shapes = [[(1, 1), (5, 5), (1, 9)], box(0, 0, 6, 6), *(_triangle(rnd) for _ in range(70))]
+    bounds = X.with_boundary_ids(
+        spark.createDataFrame([(str(k), wkb_polygon(o, mercator=False)) for k, o in enumerate(outlines)], "name string, the_geom binary")
+    )
+    feats = spark.createDataFrame([(k, wkb_polygon(s, mercator=False)) for k, s in enumerate(shapes)], "k long, way binary")
+    flags = S.match_features(S.decode_features(feats.select("way"), mercator=False), X.boundary_index(bounds, cell=cell), polygons=True)
+    keyed = feats.select("k", *S.geometry_key(F.col("way"))).join(flags, ["gk1", "gk2"]).join(bounds.select("bid", "name"), "bid")
+    got = {(r.k, int(r["name"])): r.strict for r in keyed.collect()}
+    want = {}
+    for k, shape in enumerate(shapes):
+        a = reader.read(wkb_polygon(shape, mercator=False))
+        for n, outline in enumerate(outlines):
+            b = reader.read(wkb_polygon(outline, mercator=False))
+            if a.intersects(b):
+                want[k, n] = not a.touches(b)
+    assert got == want
+
+
+@pytest.mark.parametrize("cell", [0.1, 0.25])
+def test_slanted_lines_near_a_finely_cut_outline_agree_with_jts(spark, cell):
+    rnd, reader = random.Random(5), _jts(spark)
+    turn = [2 * math.pi * k / 90 for k in range(90)]
+    outline = wkb_polygon([(10.07 + 0.1 * math.cos(t), 10.03 + 0.1 * math.sin(t)) for t in turn], mercator=False)
+    bounds = X.with_boundary_ids(spark.createDataFrame([("round", outline)], "name string, the_geom binary"))
+
+    def place():
+        return rnd.uniform(9.5, 10.6), rnd.uniform(9.5, 10.6)
+
+    lines = [wkb_line([place(), place()], mercator=False) for _ in range(150)]
+    feats = spark.createDataFrame([(k, w) for k, w in enumerate(lines)], "k long, way binary")
+    near = S.distance_features(S.decode_features(feats.select("way"), mercator=False), X.boundary_index(bounds, cell=cell), 0.05, polygons=False)
+    got = {r.k: r.distance for r in feats.select("k", *S.geometry_key(F.col("way"))).join(near, ["gk1", "gk2"]).collect()}
+    shape = reader.read(outline)
+    want = {k: d for k, line in enumerate(lines) if (d := reader.read(line).distance(shape)) <= 0.05}
+    assert got == pytest.approx(want, abs=1e-9)

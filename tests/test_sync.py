@@ -52,3 +52,23 @@ def test_stream_restart_applies_nothing_twice(spark, data_dir, scratch):
     assert got.exceptAll(want).count() == 0
     missing = want.exceptAll(got)
     assert missing.where(F.col("type") == "node").count() == 0
+
+
+def test_files_landing_in_any_order_give_the_same_elements(spark, data_dir, scratch):
+    root, feed = str(data_dir / "sf0.001"), f"{scratch}/feed/osm_changes.parquet"
+    rows = read_table(spark, root, "osm_changes")
+    seqs = sorted(r.seq for r in rows.select("seq").distinct().collect())
+    middle = seqs[len(seqs) // 2]
+    for part in (F.col("seq") >= middle, F.col("seq") < middle):  # the later files land first
+        rows.where(part).coalesce(1).write.mode("append").parquet(feed)
+    out = f"{scratch}/mirror"
+    args = {"out": out, "changes_root": f"{scratch}/feed", "clean_interval": 10**6}
+    cursor = {r.dataset: r.last_seq for r in streaming.sync_stream(spark, root, **args).collect()}
+    assert cursor == {r.dataset: r.last_seq for r in sync_jobs.advance_cursor(spark, root).collect()}
+    want = sync_jobs.apply_changes(spark, root).select("dataset", "type", "id", "version")
+    got = _elements(spark, streaming.current_mirror(spark, root, out))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Read again by a new checkpoint into the old output, the files change nothing.
+    again = streaming.sync_stream(spark, root, checkpoint=f"{scratch}/other", **args)
+    assert {r.dataset: r.last_seq for r in again.collect()} == cursor
+    assert _elements(spark, streaming.current_mirror(spark, root, out)).exceptAll(want).count() == 0
