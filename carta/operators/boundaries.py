@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carta.functions.tags import like_pattern
+from carta.functions.union_area import area_of_union
 from carta.functions.wkb import decode_lonlat
 from carta.operators.spatial import ring_signed_area
 
@@ -141,12 +142,10 @@ def one_per_output(geographies: DataFrame, bounds: DataFrame, level: str) -> Dat
 def normalize_boundary(bounds: DataFrame, keep: list[str]) -> DataFrame:
     """Area (square degrees, holes subtracted) and lon/lat box of each polygonal boundary.
 
-    Evaluated row by row with higher-order functions over the decoded rings:
-    non-areal members of a collection and parts whose outer ring has zero area
-    are dropped.  Parts are taken as disjoint (a valid multipolygon); overlapping
-    members of a collection would count their overlap twice.
+    Non-areal members of a collection and parts whose outer ring has zero area
+    are dropped; where parts overlap, the overlap counts once.
     """
-    decoded = bounds.select(*keep, decode_lonlat(F.col("the_geom")).alias("_g"))
+    decoded = bounds.select(*keep, decode_lonlat(F.col("the_geom")).alias("_g"), area_of_union("the_geom").alias("_area"))
     rings = F.col("_g.rings")
     valid = F.transform(
         F.filter(
@@ -157,23 +156,11 @@ def normalize_boundary(bounds: DataFrame, keep: list[str]) -> DataFrame:
         lambda r: r["part"],
     )
     kept = F.filter(rings, lambda r: (r["dim"] == 2) & (F.size(r["xs"]) >= 3) & F.array_contains(valid, r["part"]))
-    return decoded.select(*keep, F.when(F.size(kept) > 0, kept).alias("_k")).select(
+    return decoded.select(*keep, "_area", F.when(F.size(kept) > 0, kept).alias("_k")).select(
         *keep,
-        F.when(F.col("_k").isNotNull(), area_of("_k")).alias("area"),
+        F.when(F.col("_k").isNotNull(), F.col("_area")).alias("area"),
         F.array_min(F.transform("_k", lambda r: F.array_min(r["xs"]))).alias("xmin"),
         F.array_min(F.transform("_k", lambda r: F.array_min(r["ys"]))).alias("ymin"),
         F.array_max(F.transform("_k", lambda r: F.array_max(r["xs"]))).alias("xmax"),
         F.array_max(F.transform("_k", lambda r: F.array_max(r["ys"]))).alias("ymax"),
     )
-
-
-def area_of(rings_col: str) -> Column:
-    """Area of kept polygon rings: outer rings add, holes subtract."""
-    return F.aggregate(
-        F.col(rings_col),
-        F.lit(0.0),
-        lambda acc, r: acc
-        + F.when(r["ring"] == 0, F.abs(ring_signed_area(r["xs"], r["ys"]))).otherwise(
-            -F.abs(ring_signed_area(r["xs"], r["ys"]))
-        ),
-    )

@@ -4,8 +4,7 @@
 cursor, apply them, prune orphans where cleanup is due, write the new element
 tables, and only then write the new cursor table.  Every run writes a fresh
 folder, so a failed run leaves the previous mirror untouched and re-running is
-safe.  ``ingest_datasets`` decides between a fresh snapshot load and a
-catch-up.  The smaller jobs expose each step on its own.
+safe.  ``ingest_datasets`` also loads datasets that have no cursor yet.  The smaller jobs expose each step on its own.
 """
 
 from __future__ import annotations
@@ -59,9 +58,18 @@ def prune_orphan_relations_typed(spark: SparkSession, root: str) -> DataFrame:
     return _prune_relations(spark, root, typed=True)
 
 
-def ingest_datasets(spark: SparkSession, root: str) -> DataFrame:
-    nodes, ways, rels = scan_elements(spark, root)
-    return C.ingest_plan(nodes, ways, rels, read_table(spark, root, "osm_changes"), read_table(spark, root, "sync_state"))
+def ingest_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load datasets that have no cursor yet and catch up on all others; return what was done for each.
+
+    Both happen in one write of a new mirror under ``out`` (default a fresh run folder).
+    A snapshot is loaded as it is, so its cursor starts at the newest change file landed.
+    """
+    folder = out or run_dir(spark, "ingest")
+    changes, state = read_table(spark, root, "osm_changes"), read_table(spark, root, "sync_state")
+    plan = C.ingest_plan(*scan_elements(spark, root), changes, state)
+    plan = spark.read.parquet(write_table(spark, plan, folder, "_ingest_plan", partition_by=None))
+    sync_mirror(spark, root, out=folder, loaded=C.first_cursors(plan, changes))
+    return plan
 
 
 def dataset_name(spark: SparkSession, root: str) -> DataFrame:
@@ -107,12 +115,15 @@ def sync_mirror(
     changes_root: str | None = None,
     clean_interval: int = C.CLEAN_INTERVAL,
     out: str | None = None,
+    loaded: DataFrame | None = None,
 ) -> DataFrame:
     """Apply pending change files to the mirror at ``root`` and write a new mirror.
 
     Returns the new cursor table with ``files_applied`` and ``cleaned``.  The new
     mirror (element tables and ``sync_state``) is written under ``out`` (default
-    a fresh run folder); point the next run's ``root`` at it.
+    a fresh run folder); point the next run's ``root`` at it.  Datasets without a
+    cursor are copied as they are; ``loaded`` may hold first cursors for them
+    (``dataset``, ``last_seq``, ``applied_since_cleanup``).
     """
     changes = read_table(spark, changes_root or root, "osm_changes")
     state = read_table(spark, root, "sync_state")
@@ -132,9 +143,10 @@ def sync_mirror(
         write_table(spark, df, folder, name)
 
     # Written only after the elements are complete.
-    new_state = report.select(
-        "dataset", "last_seq", "applied_since_cleanup", F.current_timestamp().alias("updated_at")
-    )
+    new_state = report.select("dataset", "last_seq", "applied_since_cleanup")
+    if loaded is not None:
+        new_state = new_state.unionByName(loaded)
+    new_state = new_state.withColumn("updated_at", F.current_timestamp())
     write_table(spark, new_state, folder, "sync_state", partition_by=None)
     return report.select(
         "dataset",

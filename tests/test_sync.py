@@ -72,3 +72,19 @@ def test_files_landing_in_any_order_give_the_same_elements(spark, data_dir, scra
     again = streaming.sync_stream(spark, root, checkpoint=f"{scratch}/other", **args)
     assert {r.dataset: r.last_seq for r in again.collect()} == cursor
     assert _elements(spark, streaming.current_mirror(spark, root, out)).exceptAll(want).count() == 0
+
+
+def test_ingest_loads_new_datasets_and_updates_the_rest(spark, data_dir, scratch):
+    root, source = f"{scratch}/source", str(data_dir / "sf0.001")
+    state = read_table(spark, source, "sync_state")
+    new = min(r.dataset for r in state.collect())
+    for name in ("osm_nodes", "osm_ways", "osm_relations", "osm_changes"):
+        read_table(spark, source, name).write.parquet(f"{root}/{name}.parquet")
+    state.where(F.col("dataset") != new).write.parquet(f"{root}/sync_state.parquet")
+    plan = {r.dataset: r.action for r in sync_jobs.ingest_datasets(spark, root, out=f"{scratch}/loaded").collect()}
+    assert {d for d, action in plan.items() if action == "import"} == plan.keys() - {r.dataset for r in state.collect()} | {new}
+    before, after = _elements(spark, root), _elements(spark, f"{scratch}/loaded")
+    assert sorted(before.where(F.col("dataset") == new).collect()) == sorted(after.where(F.col("dataset") == new).collect())
+    newest = {r[0]: r[1] for r in read_table(spark, root, "osm_changes").groupBy("dataset").agg(F.max("seq")).collect()}
+    cursor = {r.dataset: r.last_seq for r in read_table(spark, f"{scratch}/loaded", "sync_state").collect()}
+    assert cursor[new] == newest.get(new, 0) and set(cursor) == plan.keys() | {r.dataset for r in state.collect()}
