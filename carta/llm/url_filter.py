@@ -8,9 +8,11 @@ the two log-likelihoods over its length; the threshold is calibrated on a fifth
 the ruled URLs, which the models don't learn from.
 
 The models count bytes after contexts of up to ``ORDER`` bytes.  Each order backs
-off to the next shorter one by how often its context was seen.  Contexts are hashed
-into tables of a fixed size, so the models are as large for any number of URLs,
-while the counts in them come from all ruled rows, summed in the tasks first.
+off to the next shorter one by how often its context was seen.  Counts are exact: a
+table holds every run of ``ORDER`` + 1 bytes that occurs, and those of shorter runs
+are sums over it.  What a byte adds to a score depends on its run alone, so it is
+worked out once per run, and URLs are scored by a join with the table.  Runs that
+many URLs share are dealt over several keys of that join.
 
 Null URLs and URLs without ``://`` have an empty host and path, and no rule fits
 them.  Where the rules allow or block no URL at all, there is nothing to compare,
@@ -24,16 +26,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from carta.llm.row_keys import keyed
+from carta.sinks.paths import run_dir
 
 ALLOW, BLOCK = "allow", "block"
 ORDER = 5
-#: Counters of each model and order, a power of two; collisions blur rare contexts.
-CELLS = 1 << 18
 #: How many observations of a context weigh as much as all shorter contexts.
 BACKOFF = 2.0
+#: A run with more than one in this many of all places is dealt over several keys.
+KEYS = 20_000
 #: Width of the score bins in which the threshold is searched, and the range they cover.
 BIN, REACH = 0.02, 8.0
 
@@ -56,78 +60,60 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return choice
 
 
-def _cells(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte and order: the cell of context and byte, and of the context; and the URLs' lengths."""
-    raw = [b"\0" * ORDER + (u or "").encode("utf-8", "replace") + b"\0" for u in urls]
-    flat = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-    starts = np.cumsum(sizes) - sizes
-    own = np.ones(len(flat), bool)
-    own[(starts[:, None] + np.arange(ORDER)).ravel()] = False
-    at = np.flatnonzero(own)
-    context = np.zeros(len(at), np.uint64)
-    grams, contexts = [], []
-    def mix(x: np.ndarray) -> np.ndarray:
-        return (((x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(CELLS)
-
-    for k in range(ORDER + 1):
-        if k:
-            context = context << np.uint64(8) | flat[at - k]
-        base = 2 * k * CELLS
-        tagged = context + np.uint64(k + 1 << 48)
-        contexts.append(base + mix(tagged).astype(np.int64))
-        grams.append(base + CELLS + mix((tagged ^ flat[at] << np.uint64(56)) * np.uint64(0xD6E8FEB86659FD93)).astype(np.int64))
-    return np.array(grams), np.array(contexts), sizes - ORDER
-
-
-def learn(urls: DataFrame, url: str, label: str) -> dict[str, np.ndarray]:
-    """The counters of each value of ``label``, from all rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[str, np.ndarray] = {}
-        for batch in batches:
-            own: dict[str, list] = {}
-            for value, name in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                own.setdefault(name, []).append(value)
-            for name, values in own.items():
-                grams, contexts, _ = _cells(values)
-                found = np.bincount(np.r_[grams.ravel(), contexts.ravel()], minlength=2 * (ORDER + 1) * CELLS)
-                total[name] = total[name] + found if name in total else found
-        for name, found in total.items():
-            cell = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(cell)), pa.array(cell), pa.array(found[cell])], ["label", "cell", "n"])
-
-    counted = urls.select(url, label).mapInArrow(count, "label string, cell long, n long").groupBy("label", "cell").agg(F.sum("n").alias("n"))
-    models: dict[str, np.ndarray] = {}
-    for name, cell, n in zip(*(c.to_pylist() for c in counted.toArrow().columns), strict=True):  # at most 2 * (ORDER + 1) * CELLS rows a label
-        models.setdefault(name, np.zeros(2 * (ORDER + 1) * CELLS, np.float32))[cell] = n
-    return models
-
-
-def score(urls: list[str | None], accepted: np.ndarray, rejected: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood difference per byte; above 0 where accepted URLs are the likelier model."""
-    grams, contexts, sizes = _cells(urls)
-    total = np.zeros(grams.shape[1])
-    for model, sign in ((accepted, 1), (rejected, -1)):
-        chance = np.full(grams.shape[1], 1 / 256)
-        for gram, context in zip(grams, contexts, strict=True):
-            chance = (np.minimum(model[gram], model[context]) + BACKOFF * chance) / (model[context] + BACKOFF)
-        total += sign * np.log(chance)
-    return np.add.reduceat(total, np.cumsum(sizes) - sizes) / sizes if len(sizes) else np.zeros(0)
-
-
-def with_score(urls: DataFrame, url: str, models: dict[str, np.ndarray], name: str = "score") -> DataFrame:
-    """``urls`` with the score of each in the column ``name``, which must be new."""
-    session = urls.sparkSession.sparkContext
-    shared = session.broadcast((models[ALLOW], models[BLOCK]))  # a fixed size
+def _runs(pages: DataFrame) -> DataFrame:
+    """Per byte of every URL and its end: row, taught, and the byte with the ``ORDER`` before it as one number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = score(batch.column(batch.schema.get_field_index(url)).to_pylist(), *shared.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
-
-    schema = T.StructType([*urls.schema.fields, T.StructField(name, T.DoubleType())])
-    return urls.mapInArrow(run, schema)
+            raw = [b"\0" * ORDER + (u or "").encode("utf-8", "replace") + b"\0" for u in batch.column(2).to_pylist()]
+            flat = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
+            sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+            own = np.ones(len(flat), bool)
+            own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+            at = np.flatnonzero(own)
+            found = np.zeros(len(at), np.int64)
+            for k in range(ORDER + 1):
+                found |= flat[at - k] << 8 * k
+            of = pa.array(np.arange(len(raw)).repeat(sizes - ORDER))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(found)], ["row", "taught", "run"])
+
+    return pages.select("row", "taught", "url").mapInArrow(run, "row long, taught string, run long")
+
+
+def _count(pages: DataFrame) -> DataFrame:
+    """Per run: how often it occurs in all URLs (n), and in those that teach each model."""
+    taught = [F.count_if(F.col("taught") == label).alias(label) for label in (ALLOW, BLOCK)]
+    folder = run_dir(pages.sparkSession, "url-runs")
+    _runs(pages).groupBy("run").agg(F.count("*").alias("n"), *taught).write.parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
+
+
+def _weigh(counted: DataFrame) -> DataFrame:
+    """Per run: n, and by how much its last byte is likelier in accepted than in rejected URLs, as a logarithm."""
+    chances = None
+    for k in range(ORDER + 1):
+        last = F.col("run").bitwiseAND((1 << 8 * (k + 1)) - 1)
+        grams = counted.groupBy(last.alias("gram")).agg(*(F.sum(c).alias(c) for c in ("n", ALLOW, BLOCK)))
+        if chances is None:
+            grams = grams.withColumns({f"{label}_shorter": F.lit(1 / 256) for label in (ALLOW, BLOCK)})
+        else:
+            grams = grams.withColumn("shorter", F.col("gram").bitwiseAND((1 << 8 * k) - 1)).join(chances, "shorter")
+        context = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows each
+        chance = {label: (F.col(label) + BACKOFF * F.col(f"{label}_shorter")) / (F.sum(label).over(context) + BACKOFF) for label in (ALLOW, BLOCK)}
+        chances = grams.select(F.col("gram").alias("shorter"), "n", *(c.alias(f"{label}_shorter") for label, c in chance.items()))
+        if k < ORDER:
+            chances = chances.drop("n")
+    return chances.select(F.col("shorter").alias("run"), "n", (F.log(f"{ALLOW}_shorter") - F.log(f"{BLOCK}_shorter")).alias("weight"))
+
+
+def _score(pages: DataFrame, counted: DataFrame, places: int) -> DataFrame:
+    """Per row: the mean weight of its bytes; above 0 where accepted URLs are the likelier model."""
+    keys = F.ceil(F.col("n") * KEYS / places).cast("int")
+    common = F.broadcast(counted.select("run", keys.alias("keys")).filter("keys > 1"))  # fewer than KEYS rows
+    weights = _weigh(counted).select("run", "weight", F.explode(F.sequence(F.lit(1), keys)).alias("key"))
+    key = F.pmod(F.xxhash64("row"), F.coalesce("keys", F.lit(1))).cast("int") + 1
+    dealt = _runs(pages).join(common, "run", "left").select("row", "run", key.alias("key"))
+    return dealt.join(weights, ["run", "key"]).groupBy("row").agg(F.avg("weight").alias("score"))
 
 
 def threshold(scored: DataFrame, label: str, name: str = "score") -> float:
@@ -149,13 +135,15 @@ def judge(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ALLOW))
-    pages = pages.withColumn("ruled", verdict)
-    taught = pages.filter("ruled IS NOT NULL")
     aside = F.crc32("url") % 5 == 0
-    models = learn(taught.filter(~aside), "url", "ruled")
+    pages = keyed(pages.withColumn("ruled", verdict).withColumn("taught", F.when(~aside, F.col("ruled"))), "row")
     columns = ["page_id", "host", "path", "rule"]
-    if {ALLOW, BLOCK} - models.keys():
+    counted = _count(pages)
+    places, accepted, rejected = counted.agg(F.sum("n"), F.sum(ALLOW), F.sum(BLOCK)).first()
+    if not accepted or not rejected:
         return pages.select(*columns, F.lit(None).cast("double").alias("score"), F.coalesce("ruled", F.lit(ALLOW)).alias("verdict"))
-    limit = threshold(with_score(taught.filter(aside).select("url", "ruled"), "url", models), "ruled")
-    scored = with_score(pages, "url", models)
+    folder = run_dir(pages.sparkSession, "url-scores")
+    pages.join(_score(pages, counted, places), "row").write.parquet(folder)
+    scored = pages.sparkSession.read.parquet(folder)
+    limit = threshold(scored.filter("ruled IS NOT NULL AND taught IS NULL"), "ruled")
     return scored.select(*columns, "score", F.coalesce("ruled", F.when(F.col("score") >= limit, ALLOW).otherwise(BLOCK)).alias("verdict"))

@@ -1,5 +1,11 @@
+import math
+import random
+import zlib
+from collections import Counter
 from urllib.parse import urlsplit
 
+import pytest
+
 from carta.llm import url_filter
 
 RULES = {"org/": "allow", "shop.org/sale/": "block", "shop.org/sale/ok": "allow", "net/ads/": "block"}
@@ -44,3 +50,32 @@ def test_without_examples_of_both_kinds_everything_else_is_allowed(spark):
     rows = url_filter.judge(_pages(spark, ["http://a.org/", "http://a.com/"]), RULES).collect()
     assert {r.verdict for r in rows} == {"allow"}
     assert url_filter.judge(_pages(spark, ["http://a.org/"]).limit(0), RULES).count() == 0
+
+
+def test_scores_equal_exact_counts_however_many_contexts(spark):
+    source = random.Random(3)
+    urls = [f"http://{source.choice(['a.org', 'b.net/ads', 'c.com'])}/{''.join(source.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=60))}" for _ in range(6000)]
+    order, counts = url_filter.ORDER, {"allow": Counter(), "block": Counter()}
+    for url in urls:
+        label = "allow" if "a.org" in url else "block" if "b.net" in url else None
+        if label and zlib.crc32(url.encode()) % 5:
+            raw = "\0" * order + url + "\0"
+            for at in range(order, len(raw)):
+                for k in range(order + 1):
+                    counts[label][raw[at - k : at + 1]] += 1
+                    counts[label][k, raw[at - k : at]] += 1
+
+    def score(url):
+        raw, total = "\0" * order + url + "\0", 0.0
+        for at in range(order, len(raw)):
+            for label, sign in (("allow", 1), ("block", -1)):
+                chance = 1 / 256
+                for k in range(order + 1):
+                    chance = (counts[label][raw[at - k : at + 1]] + url_filter.BACKOFF * chance) / (counts[label][k, raw[at - k : at]] + url_filter.BACKOFF)
+                total += sign * math.log(chance)
+        return total / (len(raw) - order)
+
+    rows = url_filter.judge(_pages(spark, urls), RULES).orderBy("page_id").collect()
+    assert len(rows) == len(urls)
+    for url, row in list(zip(urls, rows, strict=True))[:300]:
+        assert row.score == pytest.approx(score(url), abs=1e-9)
