@@ -12,7 +12,7 @@ the kind that most of the pattern's known instances have.  A pattern needs
 Everything runs in column expressions.  Each text is read once; what follows works on
 its tokens with digits, written to a shared folder.  Places count code points, the
 end is exclusive.  Null and empty texts hold nothing.  Every input row gives one
-output row; rows with the same document id share what patterns find in them.
+output row with what its own text holds, whether or not its id is missing or repeated.
 """
 
 from __future__ import annotations
@@ -122,19 +122,25 @@ def _spread(mentions: DataFrame) -> DataFrame:
     return patterns.select("left", F.col("kind").alias("new_kind"))
 
 
-def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: doc_id, ``known`` (spans of known form) and ``found`` (spans from patterns), arrays of spans."""
+def _search(docs: DataFrame, text: str) -> DataFrame:
+    """Per row: ``doc`` (all its columns), ``known`` (spans of known form) and ``found`` (spans from patterns), arrays of spans."""
     folder = run_dir(docs.sparkSession, "personal-data")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     scanned = texts.withColumn("known", let(F.col("text"), known_spans))
     both = F.when(F.col("text").rlike("[0-9]"), let(F.col("text"), lambda t: let(F.col("known"), lambda spans: _mentions(t, spans))))
-    scanned.select("doc_id", "known", both.alias("mentions")).write.parquet(folder)
+    scanned.select(F.monotonically_increasing_id().alias("row"), "doc", "known", both.alias("mentions")).write.parquet(folder)
     scanned = docs.sparkSession.read.parquet(folder)
-    mentions = scanned.select("doc_id", F.inline("mentions"))
+    mentions = scanned.select("row", F.inline("mentions"))
     fresh = mentions.filter("NOT covered").join(_spread(mentions), "left")
     span = F.struct("start", F.lit(len(FORMS)).alias("number"), "stop", F.col("new_kind").alias("kind"), "value")
-    found = fresh.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("found"))
-    return scanned.drop("mentions").join(found, "doc_id", "left").withColumn("found", F.coalesce("found", F.expr("slice(known, 1, 0)")))
+    found = fresh.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("found"))
+    return scanned.join(found, "row", "left").select("doc", "known", F.coalesce("found", F.expr("slice(known, 1, 0)")).alias("found"))
+
+
+def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: doc_id, ``known`` (spans of known form) and ``found`` (spans from patterns), arrays of spans."""
+    found = _search(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
+    return found.select("doc.doc_id", "known", "found")
 
 
 def _listed(spans: Column) -> Column:
@@ -151,9 +157,9 @@ def report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     return find(docs, doc_id, text).select("doc_id", *map(number, FORMS), F.sha2(_listed(F.col("known")).cast("binary"), 256).alias("base_sha256"), _listed(spans).alias("spans"))
 
 
-def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of the text replaced by its kind in angle brackets; all rows and columns stay."""
-    spans = find(docs, doc_id, text).select(F.col("doc_id").alias("_doc"), F.array_sort(F.concat("known", "found")).alias("_spans")).filter("size(_spans) > 0").dropDuplicates(["_doc"])
+    found = _search(docs, text).select("doc.*", F.array_sort(F.concat("known", "found")).alias("_spans"))
 
     def cut(done: Column, s: Column) -> Column:
         """Append what stands between the last span and this one; of overlapping spans the first names the kind."""
@@ -164,5 +170,4 @@ def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
     start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
     clean = F.aggregate("_spans", start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["end"] + 1, F.length(text))))
-    joined = docs.join(spans, docs[doc_id] == spans["_doc"], "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col(text))).select(docs.columns)
+    return found.withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text))).select(docs.columns)

@@ -70,3 +70,9 @@ def test_redacted_texts_keep_all_else(documents):
         [(1, "mail <email> now", "made up")] * 2 + [(2, "no data", "made up"), (3, None, "made up"), (4, "😀 <phone>!", "made up"), (0, "plain", "made up")], key=str
     )
     assert personal_data.redact(docs.limit(0)).count() == 0
+
+
+def test_each_row_is_redacted_by_its_own_text(documents):
+    docs = documents([(None, "mail a@b.org now"), (None, "call +49 170 1234567"), (1, "first c@d.org"), (1, "then another e@f.org, g@h.org"), (1, "nothing here")])
+    found = sorted(r.text for r in personal_data.redact(docs).collect())
+    assert found == ["call <phone>", "first <email>", "mail <email> now", "nothing here", "then another <email>, <email>"]
