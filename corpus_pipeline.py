@@ -5,8 +5,8 @@ then documents that hold benchmark passages.  Personal data in the rest is repla
 by its kind, and each text gets its token ids.
 
 Each stage takes the session, the documents that the stage before it kept, and the
-folder of the tables.  All but the last return the columns they were given.  Rows
-without an id are never dropped as duplicates or as contaminated.
+folder of the tables.  All but the last return the columns they were given.  Each row
+is judged by its own text, also where its id is missing or repeated.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carta.llm import decontamination, language_id, near_duplicates, personal_data, sentencepiece_codec
 from carta.llm.jobs import table, tokenizer_file
+from carta.llm.row_keys import keyed
 from carta.sinks.paths import run_dir
 
 #: Texts less like every known language than this are in none of them.
@@ -30,15 +31,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, that with the least id."""
-    copies = near_duplicates.find(docs).filter("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near duplicates: that with the least id, or any if none has an id."""
+    rows = keyed(docs, "_row")
+    classes = near_duplicates.find(rows, "_row").select(F.col("doc_id").alias("_row"), "class_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(least.alias("least")).select("least._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a share of benchmark text."""
-    found = decontamination.find(docs, table(spark, root, "benchmark")).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop rows that hold a share of benchmark text."""
+    rows = keyed(docs, "_row")
+    found = decontamination.find(rows, table(spark, root, "benchmark"), "_row").filter("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

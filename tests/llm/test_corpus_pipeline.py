@@ -23,6 +23,21 @@ def test_each_stage_takes_effect(spark, documents, prose, tokenizers, scratch):
     assert all(r.token_ids == library.encode(r.text) for r in found.values())
 
 
+def test_one_row_of_repeated_documents_stays(spark, documents, prose, scratch):
+    twice, near, nameless, alone = prose(60), prose(80), prose(70), prose(50)
+    docs = documents([(None, near), (5, near + " end"), (4, near), (1, twice), (1, twice), (None, nameless), (None, nameless), (None, alone)])
+    kept = corpus_pipeline.one_of_each(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(4, near), (1, twice), (0, nameless), (0, alone)])
+
+
+def test_benchmark_text_goes_whatever_the_id(spark, documents, prose, scratch):
+    passage, clean = prose(40), prose(60)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents([(None, f"{prose(30)} {passage}"), (None, clean), (1, passage), (1, clean)])
+    kept = corpus_pipeline.clean_of_benchmarks(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, clean), (1, clean)]
+
+
 def test_jobs_accept_tables_with_odd_rows(spark, data_dir):
     root = str(data_dir / "odd")
     documents = jobs.table(spark, root, "documents")
