@@ -16,6 +16,7 @@ from carta.llm import (
     quality_rules,
     repeated_passages,
     sentencepiece_codec,
+    simhash,
     token_files,
     url_filter,
 )
@@ -92,3 +93,8 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_passages.find(table(spark, root, "documents")).drop("kept")
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component of near duplicates it belongs to."""
+    return simhash.find(table(spark, root, "documents"))
