@@ -197,6 +197,13 @@ def force_collection(way: Column) -> tuple[Column, Column]:
     return geom, n
 
 
+def multi_line(lines: Column) -> Column:
+    """WKB multi-line string of an array of little-endian WKB line strings."""
+    size = F.lpad(F.hex(F.size(lines)), 8, "0")
+    swapped = F.concat(*(F.substring(size, at, 2) for at in (7, 5, 3, 1)))
+    return F.unhex(F.concat(F.lit("0105000000"), swapped, F.array_join(F.transform(lines, F.hex), "")))
+
+
 def mercator_to_lonlat(x: float, y: float) -> tuple[float, float]:
     return math.degrees(x / EARTH_RADIUS), math.degrees(math.atan(math.sinh(y / EARTH_RADIUS)))
 

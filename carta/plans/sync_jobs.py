@@ -290,29 +290,6 @@ def build_polygons(spark: SparkSession, root: str) -> DataFrame:
     return build_ways(read_table(spark, root, "osm_ways"), read_table(spark, root, "osm_nodes"))[1]
 
 
-def refresh_features(spark: SparkSession, root: str) -> DataFrame:
-    """Feature layers after applying the pending changes, rebuilt only where elements changed.
-
-    Returns (layer, osm_id, dataset, z_order, way_area, way) for the three layers.
-    """
-    from carta.operators.features import build_points as points_of, build_ways, refresh_features as refresh
-
-    nodes, ways, rels = scan_elements(spark, root)
-    lines, polygons = build_ways(ways, nodes)
-    before = {"point": points_of(nodes).withColumn("way_area", F.lit(None).cast("double")), "line": lines, "polygon": polygons}
-    pending = _pending(spark, root)
-    after = C.apply_changes(C.unify_elements(nodes, ways, rels), pending)
-    new_nodes, new_ways, _ = C.split_elements(after)
-    changed = pending.select("dataset", "type", "id").distinct()
-    out = refresh(before, new_nodes, new_ways, changed)
-    cols = ["osm_id", "dataset", "z_order", "way_area", "way"]
-    return (
-        out["point"].select(F.lit("points").alias("layer"), *cols)
-        .unionByName(out["line"].select(F.lit("lines").alias("layer"), *cols))
-        .unionByName(out["polygon"].select(F.lit("polygons").alias("layer"), *cols))
-    )
-
-
 def build_multipolygons(spark: SparkSession, root: str) -> DataFrame:
     """Polygon features assembled from multipolygon and boundary relations."""
     from carta.operators.multipolygons import build_multipolygons as build

@@ -33,6 +33,8 @@ def elements(spark):
         (14, "d", 1, TS, 1, "u", 1, [1, 98], tags(highway="path")),  # one vertex left: dropped
         (15, "d", 1, TS, 1, "u", 1, [1, 2, 3], []),  # untagged: no feature
         (16, "d", 1, TS, 1, "u", 1, [1, 2, 3, 1], tags(highway="residential")),  # closed but no area key: line
+        (17, "d", 1, TS, 1, "u", 1, [99, 1, 2, 3], tags(building="yes")),  # an area that isn't closed: line
+        (18, "d", 1, TS, 1, "u", 1, [99, 1, 2, 3, 1], tags(building="yes")),  # closed by the nodes that exist: polygon
     ]
     return spark.createDataFrame(nodes, NODE_SCHEMA), spark.createDataFrame(ways, WAY_SCHEMA)
 
@@ -57,8 +59,8 @@ def test_lines_and_polygons(elements):
     lines, polygons = build_ways(ways, nodes)
     got_lines = {r.osm_id: _lonlat(r.way) for r in lines.collect()}
     got_polys = {r.osm_id: (r.way_area, _lonlat(r.way)) for r in polygons.collect()}
-    assert set(got_lines) == {11, 13, 16}
-    assert set(got_polys) == {10, 12}
+    assert set(got_lines) == {11, 13, 16, 17}
+    assert set(got_polys) == {10, 12, 18}
     assert got_lines[13] == [(0.0, 0.0), (1.0, 0.0), (2.0, 2.0)]
     square = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]
     assert got_polys[10][1] == square
@@ -78,27 +80,6 @@ def test_built_polygons_agree_with_way_area(spark, data_dir):
     assert [r.t for r in decoded] == [3]
 
 
-def test_refresh_equals_rebuild(spark, data_dir):
-    from carta.operators import changes as C
-    from carta.operators.features import build_points as points_of
-    from carta.sources.tables import scan_elements
-
-    root = str(data_dir / "sf0.01")
-    refreshed = sync_jobs.refresh_features(spark, root)
-    nodes, ways, rels = scan_elements(spark, root)
-    after = C.apply_changes(C.unify_elements(nodes, ways, rels), sync_jobs.pending_changes(spark, root))
-    new_nodes, new_ways, _ = C.split_elements(after)
-    lines, polygons = build_ways(new_ways, new_nodes)
-    cols = ["osm_id", "dataset", "z_order", "way_area", "way"]
-    rebuilt = (
-        points_of(new_nodes).withColumn("way_area", F.lit(None).cast("double")).select(F.lit("points").alias("layer"), *cols)
-        .unionByName(lines.select(F.lit("lines").alias("layer"), *cols))
-        .unionByName(polygons.select(F.lit("polygons").alias("layer"), *cols))
-    )
-    assert refreshed.exceptAll(rebuilt).count() == 0
-    assert rebuilt.exceptAll(refreshed).count() == 0
-
-
 REL_SCHEMA = "id long, dataset string, version int, ts timestamp, uid long, user string, changeset long, members array<struct<type:string,ref:bigint,role:string>>, tags array<struct<key:string,value:string>>"
 
 
