@@ -1,7 +1,7 @@
 """Quality rules: how well a text compresses, beside counts of words, symbols and repeats.
 
 The zstandard ratio (compressed to plain size) of the whole text and of each fixed
-chunk must lie in a band.  Text below its band repeats itself; text above it is
+chunk must lie in a band; what is left at the end belongs to the last chunk.  Text below its band repeats itself; text above it is
 noise, such as hashes or encoded data.  Short texts compress less, so each band holds
 from a least size on (``BANDS``).  A text is rejected if its whole ratio is out of
 band, or if over ``CHUNK_SHARE`` of its chunks are.
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS, REPEAT_PERCENT, WINDOW = 20, 30, 8
-CHUNK, CHUNK_SHARE = 4096, 0.5
+#: Bytes of a chunk, and the share of odd ones that is tolerated; labelled good texts have none.
+CHUNK, CHUNK_SHARE = 4096, 0.2
 #: From so many bytes on: the least and the greatest ratio of text worth keeping.
 BANDS = [(0, 0.35, 1.30), (256, 0.32, 0.90), (1024, 0.30, 0.75), (4096, 0.27, 0.68), (32768, 0.22, 0.65)]
 
@@ -76,8 +77,9 @@ def judge(text: str | None) -> tuple:
     failed = len(words) < MIN_WORDS or 100 * repeats > REPEAT_PERCENT * len(words)
     pack = _compressor().compress
     packed = len(pack(raw)) if raw else 0
-    chunks = [raw[a : a + CHUNK] for a in range(0, len(raw) - CHUNK + 1, CHUNK)] if len(raw) >= 2 * CHUNK else []
-    odd = sum(not in_band(CHUNK, len(pack(c))) for c in chunks) / max(1, len(chunks))
+    starts = range(0, max(len(raw) - CHUNK, 0) + 1, CHUNK)
+    chunks = [raw[a : a + CHUNK] for a in starts[:-1]] + [raw[starts[-1] :]]
+    odd = sum(not in_band(len(c), len(pack(c))) for c in chunks) / len(chunks)
     kept = not failed and in_band(len(raw), packed) and odd <= CHUNK_SHARE
     return len(words), chars, symbols, duplicates, repeats, failed, packed / max(1, len(raw)), odd, kept
 

@@ -43,6 +43,14 @@ def test_prose_is_kept_and_noise_and_repetition_are_not(size, prose):
     assert not quality_rules.judge(noise)[kept]
 
 
+def test_noise_in_any_part_counts(prose):
+    noise = " ".join(base64.b64encode(hashlib.sha512(str(k).encode()).digest()).decode() for k in range(60))
+    kept = quality_rules.OUTPUT.split(", ").index("kept boolean")
+    text = prose(700)
+    assert quality_rules.judge(text)[kept] and len(text) < 2 * quality_rules.CHUNK
+    assert not quality_rules.judge(f"{prose(1300)} {noise[:5000]}")[kept]
+
+
 def test_repeated_rows_and_no_rows(documents, prose):
     docs = documents([(1, prose(50)), (None, "x")])
     assert quality_rules.assess(docs.union(docs)).count() == 4
