@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from carta.llm.word_memo import WordMemo, text_lists
 
-#: Byte-level BPE always cuts before a single space between two other characters.
+#: Byte-level BPE always cuts before a single space between two other characters, and special tokens hold no space.
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
 #: White space other than blanks and line ends, and the mark that ``_words`` uses.
 _RARE = re.compile("[\0\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -60,7 +60,6 @@ def tokenizer(file: str) -> tuple[WordMemo, int]:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]

@@ -47,8 +47,8 @@ def test_round_trip_digests(documents, tokenizers):
 def test_files_hold_the_ids_in_order(spark, documents, tokenizers, scratch, ids):
     file = f"{tokenizers}/byte_bpe_50k.json"
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
-    texts = dict(zip(ids, (ODD + _random_texts(60))[3:], strict=False))
+    special = ["a <|endoftext|> b<|endoftext|>c", "<|endoftext|>", " <|endoftext|>  x"]
+    texts = dict(zip(ids, special + (ODD + _random_texts(60))[3:], strict=False))
     docs = documents([(k, texts[k]) for k in ids])
     folder = f"{scratch}/tokens"
     token_files.write(docs, file, folder)
