@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carta.llm.native_text import let, upto, words
+from carta.sinks.paths import run_dir
 
 WINDOW, GRAM = 13, 5
 #: Bits of a fingerprint for its place in the text, more than a text can have words; the others are its hash's.
@@ -85,7 +86,9 @@ def find(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str =
 
     The digest is over the ids of the items found, sorted as strings and joined by commas.
     """
-    index = benchmark_windows(items).persist()
+    folder = run_dir(docs.sparkSession, "benchmark-windows")
+    benchmark_windows(items).write.parquet(folder)
+    index = docs.sparkSession.read.parquet(folder)
     shape = index.agg(F.count("*"), F.collect_set("length")).first()
     lengths = sorted({WINDOW, *shape[1]})
     side = F.broadcast(index) if shape[0] <= BROADCAST_ROWS else index
