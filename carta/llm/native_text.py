@@ -31,3 +31,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def upto(start: Column, stop: Column) -> Column:
     """The integers from ``start`` to ``stop``, both included; none if ``stop`` is less."""
     return F.when(stop >= start, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+
+
+def running_totals(sizes: Column, block: int = 64) -> Column:
+    """The sum of the numbers before each one, and last that of all; in blocks, as an array that grows is copied at each step."""
+
+    def add(sums: Column, x: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + x))
+
+    def within(all_: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / block).cast("int")), lambda b: F.slice(all_, b * block + 1, block))
+        return F.transform(blocks, lambda own: F.aggregate(own, F.array(F.lit(0)), add))
+
+    def joined(sums: Column) -> Column:
+        before = F.aggregate(sums, F.array(F.lit(0)), lambda done, own: add(done, F.element_at(own, -1)))
+        moved = let(before, lambda start: F.transform(sums, lambda own, b: F.transform(F.slice(own, 1, block), lambda x: x + F.get(start, b))))
+        return F.flatten(moved)
+
+    return let(let(sizes, within), joined)

@@ -2,15 +2,15 @@
 
 Emails, IP addresses, card and phone numbers are found by their form.  They seed a
 search for identifiers of no known form: the two words before a seed are a pattern,
-and any token with a digit after the same words is an instance of it.  Patterns and
+and any token with a digit, ``@`` or ``[`` after the same words is an instance of it.  Patterns and
 instances form a graph that is scored in rounds: a pattern is as sure as the share
 of its distinct instances that are known, an instance as sure as its patterns taken
 together.  After ``ROUNDS`` rounds, tokens after sure patterns are reported too, as
 the kind that most of the pattern's known instances have.  A pattern needs
 ``SUPPORT`` distinct known instances, so one odd sentence proves nothing.
 
-Everything runs in column expressions.  Each text is read once; what follows works on
-its tokens with digits, written to a shared folder.  Places count code points, the
+Everything runs in column expressions.  Of the texts, only such tokens and the words
+before them are written to a shared folder.  Places count code points, the
 end is exclusive.  Null and empty texts hold nothing.  Every input row gives one
 output row with what its own text holds, whether or not its id is missing or repeated.
 """
@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carta.llm.native_text import let
+from carta.llm.native_text import let, running_totals
+from carta.llm.row_keys import free_name, keyed
 from carta.sinks.paths import run_dir
 
 ROUNDS = 3
@@ -37,7 +38,9 @@ FORMS = {
 }
 #: A cheap test that a text may hold the form at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
-_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: What sets a token apart from plain words: a digit, or a sign that stands in addresses.
+_MARK = r"[0-9@\[]"
+_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@\[]*+[0-9@\[][^\x20\x09-\x0D]*+"
 _SPAN = "array<struct<start int, stop int, value string>>"
 
 
@@ -61,16 +64,13 @@ def matches(text: Column, pattern: str) -> Column:
     pairs = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda p: p["value"].isNotNull())
     sized = F.transform(pairs, lambda p: F.struct((F.length(p["gap"]) + F.length(p["value"])).alias("size"), p["value"].alias("value"), p["gap"].alias("gap")))
 
-    def add(ends: Column, p: Column) -> Column:
-        return F.concat(ends, F.array(F.element_at(ends, -1) + p["size"]))
-
     def place(all_: Column) -> Column:
         def spans(ends: Column) -> Column:
             return F.transform(
                 all_, lambda p, i: F.struct((F.get(ends, i + 1) - F.length(p["value"])).alias("start"), F.get(ends, i + 1).alias("stop"), p["value"].alias("value"), p["gap"].alias("gap"))
             )
 
-        return let(F.aggregate(all_, F.array(F.lit(0)), add), spans)
+        return let(running_totals(F.transform(all_, lambda p: p["size"])), spans)
 
     return let(sized, place)
 
@@ -87,7 +87,7 @@ def known_spans(text: Column) -> Column:
 
 
 def _mentions(text: Column, spans: Column) -> Column:
-    """Tokens with a digit: place, value, the two words before, and the kind of a known identifier in them."""
+    """Tokens that aren't plain words: place, value, the two words before, and the kind of a known identifier in them."""
 
     def mention(m: Column) -> Column:
         inside = F.filter(spans, lambda s: (s["start"] < m["stop"]) & (s["stop"] > m["start"]))
@@ -122,25 +122,29 @@ def _spread(mentions: DataFrame) -> DataFrame:
     return patterns.select("left", F.col("kind").alias("new_kind"))
 
 
-def _search(docs: DataFrame, text: str) -> DataFrame:
-    """Per row: ``doc`` (all its columns), ``known`` (spans of known form) and ``found`` (spans from patterns), arrays of spans."""
-    folder = run_dir(docs.sparkSession, "personal-data")
-    texts = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    scanned = texts.withColumn("known", let(F.col("text"), known_spans))
-    both = F.when(F.col("text").rlike("[0-9]"), let(F.col("text"), lambda t: let(F.col("known"), lambda spans: _mentions(t, spans))))
-    scanned.select(F.monotonically_increasing_id().alias("row"), "doc", "known", both.alias("mentions")).write.parquet(folder)
-    scanned = docs.sparkSession.read.parquet(folder)
-    mentions = scanned.select("row", F.inline("mentions"))
+def _found(rows: DataFrame, text: str, row: str) -> DataFrame:
+    """Per row with any: its number and ``found``, the spans from patterns.  Only mentions are written."""
+    folder = run_dir(rows.sparkSession, "personal-data")
+    texts = rows.select(F.col(row).alias("row"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where(F.col("text").rlike(_MARK))
+    scanned = texts.select("row", F.inline(let(F.col("text"), lambda t: let(known_spans(t), lambda spans: _mentions(t, spans)))))
+    scanned.write.parquet(folder)
+    mentions = rows.sparkSession.read.parquet(folder)
     fresh = mentions.filter("NOT covered").join(_spread(mentions), "left")
     span = F.struct("start", F.lit(len(FORMS)).alias("number"), "stop", F.col("new_kind").alias("kind"), "value")
-    found = fresh.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("found"))
-    return scanned.join(found, "row", "left").select("doc", "known", F.coalesce("found", F.expr("slice(known, 1, 0)")).alias("found"))
+    return fresh.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_set(span)).alias("found"))
+
+
+def _search(rows: DataFrame, text: str, row: str, known: str, found: str) -> DataFrame:
+    """``rows`` with two more columns: spans of known form, and spans from patterns.  ``row`` numbers the rows."""
+    own = rows.withColumn(known, let(F.coalesce(F.col(text).cast("string"), F.lit("")), known_spans))
+    return own.join(_found(rows, text, row).withColumnRenamed("found", found), row, "left").withColumn(found, F.coalesce(found, F.slice(known, 1, 0)))
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: doc_id, ``known`` (spans of known form) and ``found`` (spans from patterns), arrays of spans."""
-    found = _search(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
-    return found.select("doc.doc_id", "known", "found")
+    row = free_name(docs, "row")
+    rows = keyed(docs, row).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(row).alias("row"))
+    return _search(rows, "text", "row", "known", "found").select("doc_id", "known", "found")
 
 
 def _listed(spans: Column) -> Column:
@@ -159,7 +163,8 @@ def report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of the text replaced by its kind in angle brackets; all rows and columns stay."""
-    found = _search(docs, text).select("doc.*", F.array_sort(F.concat("known", "found")).alias("_spans"))
+    row, known, new, spans = (free_name(docs, name) for name in ("_row", "_known", "_found", "_spans"))
+    found = _search(keyed(docs, row), text, row, known, new).withColumn(spans, F.array_sort(F.concat(known, new)))
 
     def cut(done: Column, s: Column) -> Column:
         """Append what stands between the last span and this one; of overlapping spans the first names the kind."""
@@ -169,5 +174,5 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(parts.alias("parts"), F.greatest(done["end"], s["stop"]).alias("end"))
 
     start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    clean = F.aggregate("_spans", start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["end"] + 1, F.length(text))))
-    return found.withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text))).select(docs.columns)
+    clean = F.aggregate(spans, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col(text), done["end"] + 1, F.length(text))))
+    return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).select(docs.columns)

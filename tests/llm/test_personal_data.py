@@ -76,3 +76,14 @@ def test_each_row_is_redacted_by_its_own_text(documents):
     docs = documents([(None, "mail a@b.org now"), (None, "call +49 170 1234567"), (1, "first c@d.org"), (1, "then another e@f.org, g@h.org"), (1, "nothing here")])
     found = sorted(r.text for r in personal_data.redact(docs).collect())
     assert found == ["call <phone>", "first <email>", "mail <email> now", "nothing here", "then another <email>, <email>"]
+
+
+def test_seeds_and_finds_need_no_digits(documents):
+    seeds = [(k, f"For help reach me at {name}.lee@example.org any day") for k, name in enumerate(["ann", "bob", "eve", "dan"])]
+    found = personal_data.find(documents([*seeds, (50, "Please reach me at anna.lee[at]example soon"), (51, "See [note] at the end")])).collect()
+    assert {r.doc_id: [s.value for s in r.found] for r in found if r.found} == {50: ["anna.lee[at]example"]}
+
+
+def test_columns_with_the_names_used_inside_come_back(spark):
+    docs = spark.createDataFrame([("call a@b.org now", 1, 2, 3)], "text string, _row int, _spans int, known int")
+    assert [tuple(r) for r in personal_data.redact(docs).collect()] == [("call <email> now", 1, 2, 3)]
