@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carta.llm import decontamination, language_id, near_duplicates, personal_data, sentencepiece_codec
 from carta.llm.jobs import table, tokenizer_file
-from carta.llm.row_keys import keyed
+from carta.llm.row_keys import free_name, keyed
 from carta.sinks.paths import run_dir
 
 #: Texts less like every known language than this are in none of them.
@@ -26,24 +26,27 @@ LEAST_SCORE = 0.2
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose text is in a language that labelled documents have."""
     profiles = language_id.learn(docs)
-    judged = language_id.identify(docs, profiles, lang="_lang", score="_score")
-    return judged.filter((F.col("_lang") != language_id.UNKNOWN) & (F.col("_score") >= LEAST_SCORE)).select(docs.columns)
+    lang, score = free_name(docs, "_lang"), free_name(docs, "_score")
+    judged = language_id.identify(docs, profiles, lang=lang, score=score)
+    return judged.filter((F.col(lang) != language_id.UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each class of near duplicates: that with the least id, or any if none has an id."""
-    rows = keyed(docs, "_row")
-    classes = near_duplicates.find(rows, "_row").select(F.col("doc_id").alias("_row"), "class_id")
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(least.alias("least")).select("least._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "_row")
+    rows = keyed(docs, row)
+    classes = near_duplicates.find(rows, row).select(F.col("doc_id").alias(row), "class_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(classes, row).groupBy("class_id").agg(least.alias("least")).select(f"least.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop rows that hold a share of benchmark text."""
-    rows = keyed(docs, "_row")
-    found = decontamination.find(rows, table(spark, root, "benchmark"), "_row").filter("contaminated").select(F.col("doc_id").alias("_row"))
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "_row")
+    rows = keyed(docs, row)
+    found = decontamination.find(rows, table(spark, root, "benchmark"), row).filter("contaminated").select(F.col("doc_id").alias(row))
+    return rows.join(found, row, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
