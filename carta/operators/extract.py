@@ -36,6 +36,8 @@ def with_boundary_ids(bounds: DataFrame) -> DataFrame:
 
 
 _INDEXES: list[tuple[DataFrame, float, S.BoundaryIndex]] = []
+#: Indexes kept at once; the oldest goes first.
+MOST_INDEXES = 2
 
 
 def boundary_index(bounds: DataFrame, cell: float = S.DEFAULT_CELL) -> S.BoundaryIndex:
@@ -51,14 +53,20 @@ def boundary_index(bounds: DataFrame, cell: float = S.DEFAULT_CELL) -> S.Boundar
             return index
     index = S.build_index(geoms, cell=cell)
     _INDEXES.append((geoms, cell, index))
+    while len(_INDEXES) > MOST_INDEXES:
+        _release(_INDEXES.pop(0)[2])
     return index
 
 
+def _release(index: S.BoundaryIndex) -> None:
+    index.cells.unpersist()
+    index.reps.unpersist()
+
+
 def clear_index_cache() -> None:
     """Forget (and unpersist) every cached boundary index."""
     for _plan, _cell, index in _INDEXES:
-        index.cells.unpersist()
-        index.reps.unpersist()
+        _release(index)
     _INDEXES.clear()
 
 
@@ -214,11 +222,13 @@ def batch_extract(
     tagset: TagSet | None = None,
     n_datasets: int = 1,
     cell: float = S.DEFAULT_CELL,
+    radius: float = 0.0,
 ) -> dict[str, DataFrame]:
     """Every geography's extract in one join: rows carry ``stem`` and ``folder``.
 
     ``resolved`` maps each extract (stem, folder) to the boundary rows it
-    selects (see :func:`carta.operators.boundaries.resolve_geographies`).
+    selects (see :func:`carta.operators.boundaries.resolve_geographies`), which
+    ``radius`` grows by so many degrees.
     """
     keyed = with_boundary_ids(resolved.select("stem", "folder", "the_geom"))
     index = boundary_index(keyed, cell)
@@ -226,7 +236,8 @@ def batch_extract(
     for layer, df in layers.items():
         kind = layer_kind(layer)
         kept = filter_tags(df, kind, tagset)
-        rows = spatial_join(kept, kind, keyed, index).select(
+        joined = distance_join(kept, kind, keyed, index, radius) if radius > 0 else spatial_join(kept, kind, keyed, index)
+        rows = joined.select(
             F.col("boundary_stem").alias("stem"), F.col("boundary_folder").alias("folder"), *kept.columns
         )
         out[PLURAL[kind]] = union_datasets(rows, n_datasets)

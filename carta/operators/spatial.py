@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carta.functions import planar as P
+from carta.functions.recent import keep_recent
 from carta.functions.wkb import decode_lonlat, decode_mercator
 
 DEFAULT_CELL = 0.25
@@ -415,7 +416,7 @@ def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFram
     )
 
 
-def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) -> DataFrame:
+def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, interiors: bool = True) -> DataFrame:
     """Per (gk1, gk2, bid): ``hit`` (geometries intersect) and ``strict`` (interiors meet).
 
     Every test is a plain column expression over one (segment, cell, edge) row,
@@ -424,6 +425,7 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) ->
     crossing counts give each tested vertex its inside/outside status; a second
     one reduces to (geometry, boundary).  For points and lines ``strict`` means
     "a vertex strictly inside or a proper crossing"; joins use it for polygons.
+    Without ``interiors``, ``strict`` may miss polygons that share interior; ``hit`` is exact.
     """
     g = index.cell
     cand = _candidates(feature_segments(decoded), index, COVER_MARGIN)
@@ -488,7 +490,7 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool) ->
     found = flags.groupBy("gk1", "gk2", "bid").agg(F.max("hit").alias("hit"), F.max("strict").alias("strict")).where(
         F.col("hit")
     )
-    return _with_edge_pieces(found, decoded, index) if polygons else found
+    return _with_edge_pieces(found, decoded, index) if polygons and interiors else found
 
 
 def _with_edge_pieces(found: DataFrame, decoded: DataFrame, index: BoundaryIndex) -> DataFrame:
@@ -497,7 +499,7 @@ def _with_edge_pieces(found: DataFrame, decoded: DataFrame, index: BoundaryIndex
     Only pairs without shared interior so far are looked at.  Their edges are cut
     where the outline meets them, and a point just inside each piece is tested.
     """
-    found = found.persist()  # one short row for each geometry and boundary that meet
+    found = keep_recent(found)  # one short row for each geometry and boundary that meet
     undecided = found.where(~F.col("strict")).select("gk1", "gk2").distinct()
     segments = feature_segments(decoded.join(undecided, ["gk1", "gk2"], "left_semi"))
     terms = _edge_terms(_candidates(segments, index, COVER_MARGIN), [("a", "x1", "y1"), ("b", "x2", "y2")])
@@ -676,3 +678,39 @@ def box_pairs(decoded: DataFrame, boundaries: DataFrame, cell: float) -> DataFra
     )
     home = (_floor_cell(F.greatest("fx0", "bx0"), g) == F.col("cx")) & (_floor_cell(F.greatest("fy0", "by0"), g) == F.col("cy"))
     return pairs.where(overlap & home).select("gk1", "gk2", "bid")
+
+
+def lengths_inside(decoded: DataFrame, index: BoundaryIndex, owners: DataFrame, earth_radius: float) -> DataFrame:
+    """Per (gk1, gk2, owner): length on the sphere of the lines' parts inside any of the owner's boundaries.
+
+    ``decoded`` holds each geometry once; ``owners`` (bid, owner) says whose a boundary
+    is.  Segments are cut where they meet an outline of the index, whichever boundary it
+    belongs to, and the middle of each piece tells on which side of all of them it lies.
+    """
+    segments = feature_segments(decoded).where("dim = 1")
+    segment = ["gk1", "gk2", "k", "x1", "y1", "x2", "y2"]
+    terms = _edge_terms(_candidates(segments, index, COVER_MARGIN), [("a", "x1", "y1"), ("b", "x2", "y2")]).where("state = 'edge'")
+    # o1 and o2 say how far the edge's ends lie from the segment's line, o_a and o_b the other way round.
+    at = F.array(
+        F.when(F.col("proper_raw"), F.col("o_a") / (F.col("o_a") - F.col("o_b"))),
+        F.when(F.col("d2_e1") <= F.lit(P.EPS2), F.col("t1")), F.when(F.col("d2_e2") <= F.lit(P.EPS2), F.col("t2")),
+    )
+    cuts = terms.select(*segment, F.explode(at).alias("cut")).where("cut > 0 AND cut < 1")
+    cuts = cuts.groupBy(*segment).agg(F.collect_set("cut").alias("cuts"))  # no more than the outlines cross one segment
+    whole = segments.select(*segment).join(cuts, segment, "left")
+    stops = F.array_sort(F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.coalesce("cuts", F.array().cast("array<double>"))))
+    stopped = whole.withColumn("stops", stops)
+    pieces = stopped.select(*segment, F.posexplode(F.arrays_zip(F.slice("stops", 1, F.size("stops") - 1).alias("a"), F.slice("stops", 2, F.size("stops") - 1).alias("b"))).alias("p", "s"))
+
+    def place(t: Column) -> tuple[Column, Column]:
+        return F.col("x1") + t * (F.col("x2") - F.col("x1")), F.col("y1") + t * (F.col("y2") - F.col("y1"))
+
+    (xa, ya), (xb, yb), (xm, ym) = place(F.col("s.a")), place(F.col("s.b")), place((F.col("s.a") + F.col("s.b")) / 2)
+    chord = F.sin(F.radians(yb - ya) / 2) ** 2 + F.cos(F.radians(ya)) * F.cos(F.radians(yb)) * F.sin(F.radians(xb - xa) / 2) ** 2
+    length = F.lit(2.0 * earth_radius) * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+    middle = F.struct(F.array(F.struct(F.lit(0).alias("dim"), F.lit(0).alias("ring"), F.array(xm).alias("xs"), F.array(ym).alias("ys"))).alias("rings"))
+    number = ["gk1", "gk2", "k", "p"]
+    measured = pieces.select("gk1", "gk2", length.alias("length"), middle.alias("g"), F.xxhash64(*number).alias("s1"), F.hash(*number).alias("s2")).where("length > 0")
+    inside = match_features(measured.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False)
+    inside = inside.where("strict").join(owners, "bid").select(F.col("gk1").alias("s1"), F.col("gk2").alias("s2"), "owner").distinct()
+    return measured.drop("g").join(inside, ["s1", "s2"]).groupBy("gk1", "gk2", "owner").agg(F.sum("length").alias("length"))

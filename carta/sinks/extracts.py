@@ -10,11 +10,15 @@ out empty get an empty output with the layer's schema.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carta.sinks.paths import copy, exists, remove_staging, rename
 
+RENAMES_AT_ONCE = 16
+
 
 def _relative_path(folder, stem: str, layer: str) -> str:
     name = f"{stem}_{layer}"
@@ -52,18 +56,19 @@ def write_extracts(spark: SparkSession, rows: dict[str, DataFrame], extracts: Da
         }
         empty = f"{root}/_staging_empty_{layer}"
         spark.createDataFrame([], keyed.drop("_out").schema).write.mode("errorifexists").parquet(empty)
-        for stem, folder in wanted:
+
+        def publish(stem: str, folder: str | None) -> tuple[str, str, str, int]:
             rel = _relative_path(folder, stem, layer)
-            key = keys[rel]
-            target = f"{root}/{rel}"
-            src = f"{staging}/_out={key}"
-            if exists(spark, target):
+            if exists(spark, f"{root}/{rel}"):
                 raise RuntimeError(f"two extracts write {rel}")
-            if key in counts:
-                rename(spark, src, target)
+            if keys[rel] in counts:
+                rename(spark, f"{staging}/_out={keys[rel]}", f"{root}/{rel}")
             else:
-                copy(spark, empty, target)
-            manifest.append((stem, layer, rel, int(counts.get(key, 0))))
+                copy(spark, empty, f"{root}/{rel}")
+            return stem, layer, rel, int(counts.get(keys[rel], 0))
+
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:  # each only waits for the file system
+            manifest += pool.map(lambda names: publish(*names), wanted)
         remove_staging(spark, staging)
         remove_staging(spark, empty)
     return spark.createDataFrame(manifest, "stem string, layer string, path string, n_features bigint")
