@@ -103,25 +103,28 @@ def scan(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, d
     prefixes = spark.createDataFrame(index, "token int, template int, own array<int>, place int, need int")  # as many rows as the templates have words, at most
     rare = sorted({row[0] for row in index})
 
-    # Every template word with its place; then, for every rare one, the blocks that hold it.
+    # Every template word with its place, and the blocks that start with one in their first
+    # half; others hold no more than the next block does.
     known = F.array(*map(F.lit, order))
     marks = F.filter(
         F.transform("words", lambda w, i: F.when(w.isin(order), F.struct(i.alias("at"), F.array_position(known, w).cast("int").alias("rank")))), lambda m: m.isNotNull()
     )
     marked = docs.select("doc_id", F.size("words").cast("long").alias("n_words"), marks.alias("marks"))
 
-    def blocks(mark: Column) -> Column:
-        last = F.floor(mark["at"] / stride).cast("int")
-        return F.transform(F.array(last - 1, last), lambda b: F.struct(mark["rank"].alias("token"), b.alias("block")))
+    def half(mark: Column) -> Column:
+        return F.floor(mark["at"] / stride)
 
-    none = F.array(F.struct(F.lit(0).alias("token"), F.lit(0).alias("block")))
-    probes = F.array_distinct(F.flatten(F.transform(F.filter("marks", lambda m: m["rank"].isin(rare)), blocks)))
-    rows = marked.select("doc_id", "n_words", "marks", F.inline(F.concat(none, F.filter(probes, lambda p: p["block"] >= F.lit(-1)))))
+    def block(mark: Column, i: Column) -> Column:
+        own = F.filter(F.slice("marks", i + 1, 2 * stride), lambda m: half(m) < half(mark) + 2)
+        return F.when((i == 0) | (half(F.get("marks", i - 1)) != half(mark)), own)
+
+    blocks = F.filter(F.transform("marks", block), lambda b: b.isNotNull())
+    rows = marked.select("doc_id", "n_words", F.explode_outer(blocks).alias("within"))
+    tokens = F.array_distinct(F.transform(F.filter("within", lambda m: m["rank"].isin(rare)), lambda m: m["rank"]))
+    rows = rows.select("doc_id", "n_words", "within", F.explode(F.concat(F.array(F.lit(0)), F.coalesce(tokens, F.array().cast("array<int>")))).alias("token"))
     rows = rows.join(F.broadcast(prefixes), "token", "left").filter("token = 0 OR template IS NOT NULL")
 
-    start = F.col("block") * stride
-    within = F.filter("marks", lambda m: (m["at"] >= start) & (m["at"] < start + 2 * stride))
-    held = F.array_distinct(F.transform(within, lambda m: m["rank"]))
+    held = F.array_distinct(F.transform("within", lambda m: m["rank"]))
     after = F.size(F.filter(held, lambda r: r >= F.col("token")))
     passes = (F.size(held) >= F.col("need")) & (F.least(F.size("own") - F.col("place"), after) >= F.col("need"))
     share = let(held, lambda h: F.when((F.size(h) >= F.col("need")) & passes, F.size(F.array_intersect("own", h))).otherwise(0))
@@ -132,7 +135,7 @@ def scan(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, d
         here = F.col("template") == number
         label = F.when(here, t.label).otherwise(label)
         if t.phrase:
-            places = F.when(here, _phrase_starts(within, [rank[w] for w in t.words])).otherwise(places)
+            places = F.when(here, _phrase_starts(F.col("within"), [rank[w] for w in t.words])).otherwise(places)
     phrases = [k for k, t in enumerate(templates) if t.phrase]
     met = (F.col("token") > 0) & (F.col("shared") >= F.col("need"))
     rows = rows.select(

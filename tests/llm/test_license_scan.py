@@ -1,4 +1,5 @@
 import re
+import time
 
 from carta.llm import license_scan
 from carta.llm.license_scan import NOTICES, PHRASES
@@ -56,3 +57,29 @@ def test_repeated_rows_are_one_document_and_no_rows_give_none(documents):
     docs = documents([(1, "the mit license")])
     assert [(r.doc_id, r.n_base) for r in license_scan.scan(docs.union(docs)).collect()] == [(1, 1)]
     assert license_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_long_texts_of_license_words_take_time_in_step_with_their_length(documents, prose):
+    words = sorted({w for t in NOTICES for w in t.words})
+
+    def seconds(n):
+        text = " ".join(words[k * k % len(words)] for k in range(n))
+        start = time.perf_counter()
+        assert license_scan.scan(documents([(1, text)])).first().n_words == n
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(80_000) < 3 * seconds(40_000) + 3
+
+
+def test_only_texts_over_the_threshold_are_found(documents, prose):
+    """Every notice in part, against the share of its words in any block."""
+    stride, texts = max(len(t.words) for t in PHRASES + NOTICES), []
+    for t in NOTICES:
+        for share in (0.5, 0.7, 0.8, 0.9, 1):
+            texts.append(f"{prose(40)} {' '.join(t.words[: round(share * len(t.words))])} {prose(40)}")
+    for text, row in zip(texts, license_scan.scan(documents(list(enumerate(texts)))).orderBy("doc_id").collect(), strict=True):
+        words = _words(text)
+        blocks = [set(words[k : k + 2 * stride]) for k in range(0, len(words), stride)]
+        met = {t.label for t in NOTICES for b in blocks if len(b & set(t.words)) >= t.threshold * len(set(t.words)) - 1e-9}
+        assert set(row.labels.split(",")) - {""} == met | (set(_phrases(text)[1].split(",")) - {""}), text
