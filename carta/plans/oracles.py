@@ -5,6 +5,7 @@ Each statement runs over views named after the tables (``map_lines``,
 The statements live beside the jobs they describe; this module gathers them.
 """
 
+from carta.plans import mirror_jobs as M
 from carta.plans import profile_jobs as P
 from carta.plans import spatial_jobs as S
 from carta.plans import sync_jobs as Y
@@ -53,4 +54,6 @@ ORACLE_SQL: dict[str, str] = {
     "tag_catalogue": P.TAG_CATALOGUE_SQL,
     "tag_catalogue_summed": P.TAG_CATALOGUE_SUMMED_SQL,
     "tag_summary": P.TAG_SUMMARY_SQL,
+    "mirror_audit": M.MIRROR_AUDIT_SQL,
+    "merge_datasets": M.MERGE_DATASETS_SQL,
 }
