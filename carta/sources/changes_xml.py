@@ -27,8 +27,11 @@ ACTION_SCHEMA = (
 
 
 def file_seq(path: F.Column) -> F.Column:
-    """File number from the trailing numeric path parts: ``000/005/001.osc.gz`` is 5001, ``4990.osc`` 4990."""
-    digits = F.regexp_extract(path, r"(?:^|/)((?:[0-9]+/)*[0-9]+)\.osc(?:\.gz)?$", 1)
+    """File number from the end of the path: ``2026/000/005/001.osc.gz`` is 5001, ``4990.osc`` 4990.
+
+    At most three parts of three digits make a number; folders above them don't count.
+    """
+    digits = F.regexp_extract(path, r"(?:^|/)((?:[0-9]{3}/){0,2}[0-9]{3}|[0-9]+)\.osc(?:\.gz)?$", 1)
     return F.regexp_replace(digits, "/", "").try_cast("long")
 
 

@@ -6,7 +6,7 @@ import gzip
 import os
 
 from carta.operators import changes as C
-from carta.sources.changes_xml import scan_changes
+from carta.sources.changes_xml import file_seq, scan_changes
 
 # A made-up change file for the test: one created node with tags, a modified way,
 # a relation and a delete.
@@ -63,3 +63,15 @@ def test_read_changes_apply_like_table_rows(spark, scratch):
     changes = scan_changes(spark, path, "d")
     latest = {(r.type, r.id): r.action for r in C.latest_changes(changes).collect()}
     assert latest == {("node", 7): "create", ("way", 70): "modify", ("relation", 700): "modify", ("node", 8): "delete"}
+
+
+def test_file_numbers_leave_out_the_folders_above(spark):
+    numbers = {
+        "file:/feed/2026/000/005/001.osc.gz": 5001,
+        "/feed/123/000/005/001.osc": 5001,
+        "005/001.osc": 5001,
+        "/feed/123/4990.osc": 4990,
+        "/feed/state.txt": None,
+    }
+    paths = spark.createDataFrame([(p,) for p in numbers], "path string")
+    assert {r.path: r.seq for r in paths.select("path", file_seq(paths.path).alias("seq")).collect()} == numbers
