@@ -16,7 +16,8 @@ codeword and choice of halves.
 Only distinct fingerprints are searched, so copies cost nothing.  A key held by more
 than ``BLOCK`` fingerprints is compared in pairs of blocks spread over tasks; no task
 holds more than two blocks.  Tasks return links that join what they found into trees,
-not all pairs.
+not all pairs.  Keys are many times larger than the fingerprints they are made of, which
+Spark can't foresee, so their joins are merge joins: no table is gathered in one process.
 
 Words are runs of anything but ASCII white space, A-Z in lower case.  A text of fewer
 than four words is one shingle; null, empty and blank texts have fingerprint zero and
@@ -133,11 +134,12 @@ def _links(found: DataFrame) -> DataFrame:
         if len(task):
             yield _as_batch(task, own)
 
-    keyed = found.select("print").mapInArrow(with_keys, "key long, print long")
+    parallel = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = found.select("print").repartition(parallel, "print").mapInArrow(with_keys, "key long, print long")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("print"), parts).cast("int")
-    rows = keyed.join(shared, "key").withColumn("parts", parts).withColumn("block", block)
+    rows = keyed.hint("merge").join(shared, "key").withColumn("parts", parts).withColumn("block", block)
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("key", F.least("block", other), F.greatest("block", other)))
     dealt = rows.select(F.explode(pairs).alias("task"), "print").repartition("task").sortWithinPartitions("task")
     return dealt.mapInArrow(compare, "a long, b long")
@@ -177,4 +179,4 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     labelled = found.join(roots, "print", "left").select("print", "least", F.coalesce("root", "print").alias("root"))
     ids = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
     by_print = labelled.join(ids, "root").select("print", "component_id")
-    return signed.join(by_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return signed.hint("merge").join(by_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -14,7 +14,7 @@ def _towards_least(links: DataFrame, wider: bool) -> DataFrame:
     if not wider:
         both = both.filter("b < a")
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    moved = both.join(least, "a")
+    moved = both.hint("merge").join(least, "a")
     stars = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")) if wider else moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not wider:
         stars = stars.unionByName(least.select("a", F.col("least").alias("b")))
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node of ``links`` (a, b).
 
     Nodes are of any type that can be ordered, also structs.  Each round halves the distances to the roots at least, whatever the shape of the
-    graph, and no node's neighbours are ever gathered in one row.  Links of a node
+    graph, no node's neighbours are ever gathered in one row, and no table of links in one process.  Links of a node
     with itself and repeated links change nothing.
     """
     spark, folder, number, last = links.sparkSession, run_dir(links.sparkSession, "components"), 0, None

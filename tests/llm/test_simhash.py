@@ -59,3 +59,9 @@ def test_odd_rows(documents):
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.find(docs).collect())
     assert found == [(0, 0), (0, 5), (5, 5), (5, 5), (7, 5)]
     assert simhash.find(docs.limit(0)).count() == 0
+
+
+def test_keys_are_never_gathered_for_a_join(spark):
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "print long")
+    plan = simhash._links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
