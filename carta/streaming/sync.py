@@ -7,6 +7,10 @@ when due) and writes a complete new mirror version into its own folder.  Only wh
 the version is complete is a commit marker written; it names the version, the
 checkpoint and the batch id.
 
+As each batch writes the whole mirror, it takes as many waiting files as are together
+as large as the mirror's elements.  The work then grows with the changes and the mirror,
+not with their product.
+
 Files may land in any order.  Rows count if they are above the cursor that the
 mirror had at the start, and each version keeps the latest change of every element
 changed so far (``applied_changes``), deletions included, so an older file that
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +35,7 @@ from pyspark.sql import functions as F
 from carta.operators import changes as C
 from carta.sinks.mirror import write_table
 from carta.sinks.paths import _fs, run_dir
-from carta.sources.tables import read_table
+from carta.sources.tables import read_table, table_path
 
 COMMITS, APPLIED = "_commits", "applied_changes"
 
@@ -111,10 +116,19 @@ def apply_batch(
     )
     keys = ["dataset", "type", "id"]
     elements = C.apply_changes(elements, latest.join(pending.select(*keys).distinct(), keys, "left_semi"))
-    elements = C.prune_orphans(elements, report.where(F.col("cleanup_due")).select("dataset"))
     nodes, ways, rels = C.split_elements(elements)
-    for name, df in (("osm_nodes", nodes), ("osm_ways", ways), ("osm_relations", rels)):
-        write_table(spark, df, folder, name)
+    due = report.where(F.col("cleanup_due")).select("dataset")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(spark, df, folder, name))
+
+    def cleaned(df: DataFrame, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return prune(df.join(due, "dataset", "left_semi")).select(df.columns).unionByName(df.join(due, "dataset", "left_anti").select(df.columns))
+
+    # Each table is pruned by those already written, so that none is worked out again.
+    nodes = store(nodes, "osm_nodes")
+    ways = store(cleaned(ways, lambda df: C.prune_orphan_ways(df, nodes)), "osm_ways")
+    store(cleaned(rels, lambda df: C.prune_orphan_relations(df, nodes, ways)), "osm_relations")
     new_state = report.select(
         "dataset", "last_seq", "applied_since_cleanup", F.current_timestamp().alias("updated_at")
     )
@@ -122,10 +136,17 @@ def apply_batch(
     _write_text(spark, f"{out}/{COMMITS}/{number}", " ".join([version, *own]))
 
 
-def _change_source(spark: SparkSession, changes_root: str, max_files: int) -> DataFrame:
+def _element_bytes(spark: SparkSession, root: str) -> int:
+    """Size on disk of the element tables at ``root``."""
+    places = [_fs(spark, table_path(root, name)) for name in ("osm_nodes", "osm_ways", "osm_relations")]
+    return sum(fs.getContentSummary(path).getLength() for fs, path in places)
+
+
+def _change_source(spark: SparkSession, base_root: str, changes_root: str, max_files: int | None) -> DataFrame:
     schema = read_table(spark, changes_root, "osm_changes").schema
     fs, jpath = _fs(spark, f"{changes_root.rstrip('/')}/osm_changes.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", _element_bytes(spark, base_root))
+    reader = spark.readStream.schema(schema).option(*limit)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(f"{changes_root.rstrip('/')}/osm_changes.parquet")
     return reader.option("pathGlobFilter", "osm_changes.parquet").parquet(changes_root)
@@ -138,11 +159,15 @@ def start_sync_stream(
     checkpoint: str,
     changes_root: str | None = None,
     clean_interval: int = C.CLEAN_INTERVAL,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the catch-up stream; returns the StreamingQuery."""
-    source = _change_source(spark, changes_root or base_root, max_files_per_trigger)
+    """Start the catch-up stream; returns the StreamingQuery.
+
+    A batch takes at most ``max_files_per_trigger`` files; without it, files up to the
+    size of the element tables.
+    """
+    source = _change_source(spark, base_root, changes_root or base_root, max_files_per_trigger)
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: apply_batch(spark, df, batch_id, base_root, out, clean_interval, checkpoint)
     )
@@ -157,11 +182,12 @@ def sync_stream(
     checkpoint: str | None = None,
     changes_root: str | None = None,
     clean_interval: int = C.CLEAN_INTERVAL,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Catch the mirror at ``root`` up with every available change file; return the final cursor."""
     out = out or run_dir(spark, "sync-stream")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    query = start_sync_stream(spark, root, out, checkpoint, changes_root, clean_interval)
+    query = start_sync_stream(spark, root, out, checkpoint, changes_root, clean_interval, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -62,7 +62,7 @@ def test_files_landing_in_any_order_give_the_same_elements(spark, data_dir, scra
     for part in (F.col("seq") >= middle, F.col("seq") < middle):  # the later files land first
         rows.where(part).coalesce(1).write.mode("append").parquet(feed)
     out = f"{scratch}/mirror"
-    args = {"out": out, "changes_root": f"{scratch}/feed", "clean_interval": 10**6}
+    args = {"out": out, "changes_root": f"{scratch}/feed", "clean_interval": 10**6, "max_files_per_trigger": 1}
     cursor = {r.dataset: r.last_seq for r in streaming.sync_stream(spark, root, **args).collect()}
     assert cursor == {r.dataset: r.last_seq for r in sync_jobs.advance_cursor(spark, root).collect()}
     want = sync_jobs.apply_changes(spark, root).select("dataset", "type", "id", "version")
@@ -74,6 +74,13 @@ def test_files_landing_in_any_order_give_the_same_elements(spark, data_dir, scra
     assert _elements(spark, streaming.current_mirror(spark, root, out)).exceptAll(want).count() == 0
 
 
+def test_a_batch_takes_files_up_to_the_size_of_the_mirror(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    read_table(spark, root, "osm_changes").repartition(4).write.parquet(f"{scratch}/feed/osm_changes.parquet")
+    streaming.sync_stream(spark, root, out=f"{scratch}/mirror", changes_root=f"{scratch}/feed")
+    assert len(streaming.committed_versions(spark, f"{scratch}/mirror")) == 1
+
+
 def test_ingest_loads_new_datasets_and_updates_the_rest(spark, data_dir, scratch):
     root, source = f"{scratch}/source", str(data_dir / "sf0.001")
     state = read_table(spark, source, "sync_state")
