@@ -24,7 +24,7 @@ def nodes_inside(nodes: DataFrame, areas: DataFrame) -> DataFrame:
         F.lit(0).alias("part"), F.lit(0).alias("ring"), F.lit(0).alias("dim"), F.array("lon").alias("xs"), F.array("lat").alias("ys")
     )
     placed = nodes.select("dataset", "id", F.xxhash64("dataset").alias("gk1"), F.col("id").alias("gk2"), F.struct(F.lit(1).alias("gtype"), F.array(position).alias("rings")).alias("g"))
-    met = S.match_features(placed.select("gk1", "gk2", "g"), boundary_index(keyed), polygons=False).where("hit").select("gk1", "gk2", "bid")
+    met = S.match_features(placed.select("gk1", "gk2", "g"), boundary_index(keyed), polygons=False, points=True).where("hit").select("gk1", "gk2", "bid")
     named = met.join(keyed.select("bid", "name"), "bid").select("gk1", "gk2", "name").distinct()
     return placed.select("dataset", "id", "gk1", "gk2").distinct().join(named, ["gk1", "gk2"]).select("name", "dataset", "id")
 

@@ -73,7 +73,7 @@ def clear_index_cache() -> None:
 def _match(features: DataFrame, kind: str, index: S.BoundaryIndex, interior: bool | None = None) -> DataFrame:
     decoded = S.decode_features(features.select("way"))
     polygons = kind == "polygon"
-    matches = S.match_features(decoded, index, polygons=polygons)
+    matches = S.match_features(decoded, index, polygons=polygons, points=kind == "point")
     use_strict = polygons if interior is None else interior
     return matches.where(F.col("strict") if use_strict else F.col("hit")).select("gk1", "gk2", "bid")
 

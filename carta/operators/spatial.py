@@ -156,6 +156,11 @@ class BoundaryIndex:
         """The index, broadcast when its measured size allows it."""
         return F.broadcast(self.cells) if self.n_edges <= BROADCAST_MAX_EDGES else self.cells
 
+    def outlines(self) -> DataFrame:
+        """cx, cy, outlines: the outline edges, of whichever boundary, that pass through each edge cell."""
+        edge = F.struct(F.col("ex1").alias("x1"), F.col("ey1").alias("y1"), F.col("ex2").alias("x2"), F.col("ey2").alias("y2"))
+        return self.cells.where("state = 'edge'").groupBy("cx", "cy").agg(F.collect_set(edge).alias("outlines"))
+
 
 def build_index(boundaries: DataFrame, geom: str = "the_geom", key: str = "bid", cell: float = DEFAULT_CELL) -> BoundaryIndex:
     """Index boundary geometries (lon/lat WKB) for the spatial joins.
@@ -317,7 +322,8 @@ def feature_segments(decoded: DataFrame) -> DataFrame:
     segs = rings.select(
         "gk1", "gk2", "rid", F.posexplode(F.flatten(F.transform(F.col("_r"), ring_segments))).alias("k", "s")
     )
-    return segs.select("gk1", "gk2", "rid", "k", "s.*")
+    ends = [_number(F.col(f"s.{c}")).alias(c) for c in ("x1", "y1", "x2", "y2")]
+    return segs.select("gk1", "gk2", "rid", "k", "s.dim", *ends, "s.last", "s.left_in")
 
 
 def with_bbox(decoded: DataFrame) -> DataFrame:
@@ -331,13 +337,55 @@ def with_bbox(decoded: DataFrame) -> DataFrame:
     )
 
 
+def away_from_outlines_as_points(decoded: DataFrame, index: BoundaryIndex) -> DataFrame:
+    """``decoded`` with a single point for each geometry that no outline comes near.
+
+    If a geometry's box lies in one cell and no outline passes through the box, all
+    of the box is on the same side of every boundary, so its corner tells for the
+    whole geometry.  Most features are short and far from any border; only the others
+    need a test of each segment.
+    """
+    if index.n_edges > BROADCAST_MAX_EDGES:  # the geometries would have to be shuffled
+        return decoded
+    g, m = index.cell, COVER_MARGIN
+    boxed = with_bbox(decoded)
+    x0, x1, y0, y1 = F.col("fx0") - m, F.col("fx1") + m, F.col("fy0") - m, F.col("fy1") + m
+    placed = boxed.select(
+        "gk1", "gk2", "g", "fx0", "fy0", x0.alias("bx0"), x1.alias("bx1"), y0.alias("by0"), y1.alias("by1"),
+        _floor_cell(x0, g).alias("cx"), _floor_cell(y0, g).alias("cy"),
+        ((x1 - x0 < g) & (y1 - y0 < g) & (_floor_cell(x0, g) == _floor_cell(x1, g)) & (_floor_cell(y0, g) == _floor_cell(y1, g))).alias("one_cell"),
+    )
+    near = placed.join(F.broadcast(index.outlines()), ["cx", "cy"], "left")
+    # An edge misses a box if they are apart along x, along y or across the edge.
+    passes = F.expr(
+        "exists(outlines, e -> greatest(e.x1, e.x2) >= bx0 AND least(e.x1, e.x2) <= bx1"
+        " AND greatest(e.y1, e.y2) >= by0 AND least(e.y1, e.y2) <= by1"
+        " AND abs((e.x2 - e.x1) * (by0 + by1 - 2 * e.y1) - (e.y2 - e.y1) * (bx0 + bx1 - 2 * e.x1))"
+        " <= abs(e.x2 - e.x1) * (by1 - by0) + abs(e.y2 - e.y1) * (bx1 - bx0))"
+    )
+    corner = F.struct(F.lit(0).alias("dim"), F.lit(0).alias("ring"), F.array("fx0").alias("xs"), F.array("fy0").alias("ys"))
+    whole = F.transform("g.rings", lambda r: F.struct(r["dim"].alias("dim"), r["ring"].alias("ring"), r["xs"].alias("xs"), r["ys"].alias("ys")))
+    away = F.col("one_cell") & ~F.coalesce(passes, F.lit(False))
+    return near.select("gk1", "gk2", F.struct(F.when(away, F.array(corner)).otherwise(whole).alias("rings")).alias("g"))
+
+
 def _cell_is(px: str, py: str, g: float) -> str:
     return f"(floor(({px}) / {g!r}) = cx AND floor(({py}) / {g!r}) = cy)"
 
 
 def _candidates(segments: DataFrame, index: BoundaryIndex, margin) -> DataFrame:
     """(segment, cell, index row) candidates: the only shuffle-free step of a spatial join."""
-    return explode_cells(segments, index.cell, margin).join(index.for_join(), ["cx", "cy"])
+    joined = explode_cells(segments, index.cell, margin).join(index.for_join(), ["cx", "cy"])
+    return joined.withColumns({c: _number(F.col(c)) for c in ("rx", "ry", "ex1", "ey1", "ex2", "ey2")})
+
+
+def _number(c: Column) -> Column:
+    """``c`` without nulls, which only rows of inside cells have, in columns that don't count there.
+
+    Spark generates less code for such numbers.  The JVM compiles no method above 8,000
+    bytes, and the tests of points and lines stay below that only without null checks.
+    """
+    return F.coalesce(c, F.lit(0.0))
 
 
 def _inside(here: str, crossings: str) -> F.Column:
@@ -366,7 +414,7 @@ def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFram
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
     ex1, ey1, ex2, ey2 = (F.col(c) for c in ("ex1", "ey1", "ex2", "ey2"))
     rx, ry = F.col("rx"), F.col("ry")
-    df = _stage(cand, sdx=x2 - x1, sdy=y2 - y1, edx=ex2 - ex1, edy=ey2 - ey1)
+    df = _stage(cand, is_edge=F.col("state") == "edge", sdx=x2 - x1, sdy=y2 - y1, edx=ex2 - ex1, edy=ey2 - ey1)
     sdx, sdy, edx, edy = (F.col(c) for c in ("sdx", "sdy", "edx", "edy"))
     df = _stage(df, slen2=sdx * sdx + sdy * sdy, elen2=edx * edx + edy * edy)
     slen2, elen2 = F.col("slen2"), F.col("elen2")
@@ -375,10 +423,10 @@ def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFram
         return edx * (py - ey1) - edy * (px - ex1)
 
     def along_edge(px, py):
-        return F.when(elen2 > 0, _clamp01(((px - ex1) * edx + (py - ey1) * edy) / elen2)).otherwise(F.lit(0.0))
+        return F.when(elen2 > 0, _clamp01(_number(((px - ex1) * edx + (py - ey1) * edy) / elen2))).otherwise(F.lit(0.0))
 
     def along_seg(px, py):
-        return F.when(slen2 > 0, _clamp01(((px - x1) * sdx + (py - y1) * sdy) / slen2)).otherwise(F.lit(0.0))
+        return F.when(slen2 > 0, _clamp01(_number(((px - x1) * sdx + (py - y1) * sdy) / slen2))).otherwise(F.lit(0.0))
 
     stage = dict(
         o_r=on_edge_line(rx, ry),
@@ -404,7 +452,7 @@ def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFram
         stage[f"d2_{name}"] = (ex1 + t * edx - F.col(px)) ** 2 + (ey1 + t * edy - F.col(py)) ** 2
         # Half-open parity rule: an edge end on the line r-p counts as below it.
         stage[f"c_{name}"] = (
-            (F.col("state") == "edge")
+            F.col("is_edge")
             & ((F.col(f"r1_{name}") > 0) != (F.col(f"r2_{name}") > 0))
             & ((F.col("o_r") > 0) != (F.col(f"o_{name}") > 0))
         ).cast("int")
@@ -416,7 +464,7 @@ def _edge_terms(cand: DataFrame, points: list[tuple[str, str, str]]) -> DataFram
     )
 
 
-def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, interiors: bool = True) -> DataFrame:
+def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, interiors: bool = True, points: bool = False) -> DataFrame:
     """Per (gk1, gk2, bid): ``hit`` (geometries intersect) and ``strict`` (interiors meet).
 
     Every test is a plain column expression over one (segment, cell, edge) row,
@@ -426,10 +474,13 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, int
     one reduces to (geometry, boundary).  For points and lines ``strict`` means
     "a vertex strictly inside or a proper crossing"; joins use it for polygons.
     Without ``interiors``, ``strict`` may miss polygons that share interior; ``hit`` is exact.
+    ``points`` says that the geometries consist of points only.
     """
     g = index.cell
+    if not points:
+        decoded = away_from_outlines_as_points(decoded, index)
     cand = _candidates(feature_segments(decoded), index, COVER_MARGIN)
-    points = [("a", "x1", "y1"), ("b", "x2", "y2")]
+    tested = [("a", "x1", "y1"), ("b", "x2", "y2")]
     if polygons:
         length = F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2)
         side = F.when(F.col("left_in"), F.lit(SAMPLE_OFFSET)).otherwise(F.lit(-SAMPLE_OFFSET)) / F.when(
@@ -440,9 +491,9 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, int
             sx=(F.col("x1") + F.col("x2")) / 2 - (F.col("y2") - F.col("y1")) * side,
             sy=(F.col("y1") + F.col("y2")) / 2 + (F.col("x2") - F.col("x1")) * side,
         )
-        points.append(("s", "sx", "sy"))
-    t = _edge_terms(cand, points)
-    is_edge = F.col("state") == "edge"
+        tested.append(("s", "sx", "sy"))
+    t = _edge_terms(cand, tested)
+    is_edge = F.col("is_edge")
     eps2 = F.lit(P.EPS2)
     cols = [
         F.expr(_cell_is("x1", "y1", g)).alias("a_here"),
@@ -462,13 +513,15 @@ def match_features(decoded: DataFrame, index: BoundaryIndex, polygons: bool, int
         ]
     else:
         cols += [F.lit(False).alias("s_here"), F.lit(0).alias("cs"), F.lit(False).alias("ns")]
-    rows = t.select("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy", "state", "ref_in", *cols)
+    # Inside cells need no crossing counts: all that a feature has in those of one part makes one group.
+    place = [F.when(is_edge, F.col(c)).otherwise(F.lit(-1)).alias(c) for c in ("k", "cx", "cy")]
+    rows = t.select("gk1", "gk2", "rid", "bid", "bpart", *place, "is_edge", "ref_in", *cols)
     per_cell = rows.groupBy("gk1", "gk2", "rid", "k", "bid", "bpart", "cx", "cy").agg(
-        F.max(F.col("state") == "in").alias("is_in"),
+        F.max(~F.col("is_edge")).alias("is_in"),
         F.first("ref_in").alias("ref_in"),
-        F.first("a_here").alias("a_here"),
-        F.first("b_here").alias("b_here"),
-        F.first("s_here").alias("s_here"),
+        F.max("a_here").alias("a_here"),
+        F.max("b_here").alias("b_here"),
+        F.max("s_here").alias("s_here"),
         F.sum("ca").alias("ca"),
         F.sum("cb").alias("cb"),
         F.sum("cs").alias("cs"),
@@ -520,7 +573,7 @@ def _with_edge_pieces(found: DataFrame, decoded: DataFrame, index: BoundaryIndex
 
     points = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), inner_point)
     samples = pieces.select(*key, F.xxhash64(*key).alias("s1"), F.hash(*key).alias("s2"), F.struct(points.alias("rings")).alias("g"))
-    inside = match_features(samples.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False).where("strict")
+    inside = match_features(samples.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False, points=True).where("strict")
     inside = inside.select(F.col("gk1").alias("s1"), F.col("gk2").alias("s2"), "bid")
     shared = samples.select(*key, "s1", "s2").distinct().join(inside, ["s1", "s2", "bid"], "left_semi").select(*key, F.lit(True).alias("_shared"))
     return found.join(shared, key, "left").select(*key, "hit", (F.col("strict") | F.coalesce("_shared", F.lit(False))).alias("strict"))
@@ -711,6 +764,6 @@ def lengths_inside(decoded: DataFrame, index: BoundaryIndex, owners: DataFrame,
     middle = F.struct(F.array(F.struct(F.lit(0).alias("dim"), F.lit(0).alias("ring"), F.array(xm).alias("xs"), F.array(ym).alias("ys"))).alias("rings"))
     number = ["gk1", "gk2", "k", "p"]
     measured = pieces.select("gk1", "gk2", length.alias("length"), middle.alias("g"), F.xxhash64(*number).alias("s1"), F.hash(*number).alias("s2")).where("length > 0")
-    inside = match_features(measured.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False)
+    inside = match_features(measured.select(F.col("s1").alias("gk1"), F.col("s2").alias("gk2"), "g"), index, polygons=False, points=True)
     inside = inside.where("strict").join(owners, "bid").select(F.col("gk1").alias("s1"), F.col("gk2").alias("s2"), "owner").distinct()
     return measured.drop("g").join(inside, ["s1", "s2"]).groupBy("gk1", "gk2", "owner").agg(F.sum("length").alias("length"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,29 @@ def test_slanted_lines_near_a_finely_cut_outline_agree_with_jts(spark, cell):
     shape = reader.read(outline)
     want = {k: d for k, line in enumerate(lines) if (d := reader.read(line).distance(shape)) <= 0.05}
     assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_short_features_away_from_outlines_are_tested_as_points(spark, square):
+    _bounds, index = square
+    shapes = {
+        "inside": wkb_line([(2.2, 2.2), (2.4, 2.3), (2.6, 2.2)]), "outside": wkb_polygon(box(12.2, 2.2, 12.4, 2.4)),
+        "beside_outline": wkb_polygon(box(9.6, 2.2, 9.8, 2.4)), "on_outline": wkb_line([(9.8, 2.2), (10, 2.3), (9.8, 2.4)]),
+        "two_cells": wkb_line([(2.2, 2.2), (2.4, 2.3), (3.2, 2.2)]),
+    }
+    feats = spark.createDataFrame(list(shapes.items()), "name string, way binary")
+    reduced = S.away_from_outlines_as_points(S.decode_features(feats.select("way")), index)
+    sizes = reduced.select("gk1", F.size(F.flatten("g.rings.xs")).alias("n"))
+    got = {r["name"]: r.n for r in feats.select("name", *S.geometry_key(F.col("way"))).join(sizes, "gk1").collect()}
+    assert got == {"inside": 1, "outside": 1, "beside_outline": 1, "on_outline": 3, "two_cells": 3}
+
+
+def test_the_jvm_can_compile_the_tests_of_lines(spark, square, capsys):
+    _bounds, index = square
+    decoded = S.decode_features(_features(spark, "line").select("way"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # with it, code is generated only as the stages run
+    try:
+        S.match_features(decoded, index, polygons=False).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
