@@ -95,14 +95,19 @@ def spatial_join(
     """
     kind = layer_kind(layer)
     matches = _match(features, kind, index, interior)
-    keyed = features.select("*", *S.geometry_key(F.col("way")))
     if how == "semi":
+        keyed = features.select("*", *S.geometry_key(F.col("way")))
         out = keyed.join(matches.select("gk1", "gk2"), ["gk1", "gk2"], "left_semi")
         return out.drop("gk1", "gk2")
     if how != "inner":
         raise ValueError("how must be 'inner' or 'semi'")
-    joined = keyed.join(matches, ["gk1", "gk2"]).join(F.broadcast(boundary_attributes(bounds)), "bid")
-    return joined.drop("gk1", "gk2")
+    return _with_boundaries(features, matches, bounds).drop("gk1", "gk2")
+
+
+def _with_boundaries(features: DataFrame, matches: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each feature row, with its geometry key, for each boundary row that its geometry matches."""
+    keyed = features.select("*", *S.geometry_key(F.col("way")))
+    return keyed.join(matches, ["gk1", "gk2"]).join(F.broadcast(boundary_attributes(bounds)), "bid")
 
 
 def distance_join(
@@ -120,9 +125,13 @@ def distance_join(
     with the grown boundary).  In metres the distance is great-circle on a
     sphere of mean Earth radius.
     """
+    matches = _match_within(features, layer_kind(layer), index, radius, unit)
+    return _with_boundaries(features, matches, bounds).drop("gk1", "gk2")
+
+
+def _match_within(features: DataFrame, kind: str, index: S.BoundaryIndex, radius: float, unit: str = "degrees") -> DataFrame:
     if radius < 0:
         raise ValueError("radius must not be negative")
-    kind = layer_kind(layer)
     decoded = S.decode_features(features.select("way"))
     if unit == "degrees":
         d = S.distance_features(decoded, index, radius, polygons=kind == "polygon")
@@ -134,9 +143,7 @@ def distance_join(
         d = S.distance_features_metres(decoded, index, radius, MEAN_EARTH_RADIUS)
     else:
         raise ValueError("unit must be 'degrees' or 'metres'")
-    keyed = features.select("*", *S.geometry_key(F.col("way")))
-    attrs = boundary_attributes(bounds)
-    return keyed.join(d, ["gk1", "gk2"]).join(F.broadcast(attrs), "bid").drop("gk1", "gk2")
+    return d
 
 
 def index_box(index: S.BoundaryIndex, margin: float = 0.0) -> tuple[float, float, float, float] | None:
@@ -236,9 +243,16 @@ def batch_extract(
     for layer, df in layers.items():
         kind = layer_kind(layer)
         kept = filter_tags(df, kind, tagset)
-        joined = distance_join(kept, kind, keyed, index, radius) if radius > 0 else spatial_join(kept, kind, keyed, index)
-        rows = joined.select(
-            F.col("boundary_stem").alias("stem"), F.col("boundary_folder").alias("folder"), *kept.columns
+        matches = _match_within(kept, kind, index, radius) if radius > 0 else _match(kept, kind, index)
+        # Most of a row's many columns are carried as one. Floating-point numbers stay apart, as
+        # finding equal rows would otherwise take the whole row to pieces for them.
+        columns = [(c, t in ("double", "float") or c == "way") for c, t in kept.dtypes if c != "dataset"]
+        apart = [c for c, alone in columns if alone]
+        features = kept.select(*apart, F.struct(*[c for c, alone in columns if not alone]).alias("_tags"))
+        rows = _with_boundaries(features, matches, keyed).select(
+            "gk1", "gk2", F.col("boundary_stem").alias("stem"), F.col("boundary_folder").alias("folder"), *apart, "_tags"
         )
-        out[PLURAL[kind]] = union_datasets(rows, n_datasets)
+        if n_datasets >= 2:  # equal rows have equal geometry, so with its key they are already in one place
+            rows = rows.distinct()
+        out[PLURAL[kind]] = rows.select("stem", "folder", *[c if alone else F.col("_tags")[c].alias(c) for c, alone in columns])
     return out
